@@ -73,3 +73,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used before iterative work (model fitting, searches): each later job plans
+    against a short lineage, and a lost executor re-reads the stored partitions
+    instead of recomputing the whole plan.
+    """
+    return df.checkpoint(eager=True)
