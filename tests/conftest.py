@@ -47,13 +47,17 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-def duck(root: str, sql: str):
-    """Run ``sql`` in DuckDB with every table of ``root`` registered as a view."""
+def duck(root: str, sql: str, row_numbers: bool = False):
+    """Run ``sql`` in DuckDB with every table of ``root`` registered as a view.
+
+    With ``row_numbers`` each view also has ``file_row_number``, the row's position in its file.
+    """
     con = duckdb.connect()
+    option = ", file_row_number = true" if row_numbers else ""
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}'{option})")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
@@ -87,9 +91,9 @@ def normalized_rows(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_matches_sql(df, root: str, sql: str, digits: int = 9, check_names: bool = True):
+def assert_matches_sql(df, root: str, sql: str, digits: int = 9, check_names: bool = True, row_numbers: bool = False):
     """The Spark result equals the DuckDB result as a multiset of rows."""
-    cols, expected = duck(root, sql)
+    cols, expected = duck(root, sql, row_numbers)
     got = [tuple(r) for r in df.collect()]
     if check_names:
         assert df.columns == cols, (df.columns, cols)
