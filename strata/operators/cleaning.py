@@ -53,3 +53,30 @@ def update_where(df: DataFrame, assignments: Mapping[str, Column], cond: Column
         v = value if cond is None else F.when(F.coalesce(cond, F.lit(False)), value).otherwise(F.col(name))
         new_cols[name] = v.cast(types[name])
     return df.withColumns(new_cols)
+
+
+def most_frequent(df: DataFrame, col: str):
+    """Scalar subquery: the most frequent non-NULL value, the smallest on ties.
+
+    Values are counted first (partial aggregation), so no single task holds all values.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.min_by(col, F.struct(-F.col("_n"), F.col(col)))).scalar()
+
+
+def winsorize(df: DataFrame, cols: Iterable[str], lower: float = 0.15, upper: float = 0.15) -> DataFrame:
+    """Clamp each column to its (k+1)-th and (n-k)-th smallest values, k = floor(limit * n).
+
+    n counts all rows; order statistics come from exact positions (no interpolation).
+    """
+    from strata.operators.positions import with_position
+
+    out = df
+    for c in cols:
+        n = df.agg(F.count(F.lit(1))).scalar()
+        k_lo, k_hi = F.floor(n * F.lit(lower)), F.floor(n * F.lit(upper))
+        pos = with_position(df.select(c), [F.col(c).asc_nulls_last()], "_p", start=0)
+        lo = pos.filter(F.col("_p") == k_lo).agg(F.max(c)).scalar()
+        hi = pos.filter(F.col("_p") == n - k_hi - 1).agg(F.max(c)).scalar()
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), lo), hi)))
+    return out
