@@ -436,3 +436,66 @@ SELECT f.category, f.n, f.q1, f.median, f.q3,
 FROM f JOIN retail_txn t ON t.category IS NOT DISTINCT FROM f.category AND t.total_sale IS NOT NULL
 GROUP BY f.category, f.n, f.q1, f.median, f.q3
 """
+
+
+# Streaming and scheduled forms -------------------------------------------------------------
+
+def stream_mirror(spark: SparkSession, root: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Copy (transactions_id, customer_id, sale_date) of every arriving transaction into ``target``."""
+    from strata.sources.streams import read_stream
+    from strata.streaming.mirror import start_mirror
+
+    query = start_mirror(read_stream(spark, root, "retail_txn", max_files_per_trigger), target, checkpoint)
+    query.awaitTermination()
+    return spark.read.schema("transactions_id bigint, customer_id bigint, sale_date date").parquet(target)
+
+
+def retail_stream_mirror(spark: SparkSession, root: str) -> DataFrame:
+    work = run_dir(spark, "retail_stream_mirror")
+    return stream_mirror(spark, root, f"{work}/mirror", f"{work}/checkpoint")
+
+
+def incremental_clean(spark: SparkSession, source: DataFrame, target: str, period: str = "month",
+                      max_batches: int | None = None) -> DataFrame:
+    """Merge arrival batches (by ``loaded_at`` day or month) of cleaned rows into ``target`` by key."""
+    from strata.streaming.incremental import merge_batches, read_merged
+
+    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}[period]
+    merge_batches(
+        spark, source, target, "transactions_id",
+        batch_of=F.date_format("loaded_at", fmt),
+        partition_of=F.date_format("sale_date", "yyyy-MM"),
+        clean=lambda rows: split_by_required(rows, REQUIRED),
+        max_batches=max_batches,
+    )
+    return read_merged(spark, target, source.columns)
+
+
+def retail_incremental_clean(spark: SparkSession, root: str) -> DataFrame:
+    return incremental_clean(spark, _raw(spark, root), run_dir(spark, "retail_incremental_clean"))
+
+
+RETENTION_AGE = 60
+
+
+def retention_purge(spark: SparkSession, table: str, min_age: int = RETENTION_AGE) -> bool:
+    """Remove every transaction of buyers aged ``min_age`` or more from the current table version."""
+    from strata.streaming.purge import purge
+
+    return purge(spark, table, F.col("age") >= min_age)
+
+
+def retail_retention_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the transactions as a versioned table, run the purge twice, return the current version."""
+    from strata.streaming.purge import publish, read_current
+
+    table = run_dir(spark, "retail_retention_purge") + "/transactions"
+    publish(spark, _raw(spark, root), table)
+    retention_purge(spark, table)
+    retention_purge(spark, table)
+    return read_current(spark, table)
+
+
+RETAIL_STREAM_MIRROR_SQL = "SELECT transactions_id, customer_id, sale_date FROM retail_txn"
+RETAIL_INCREMENTAL_CLEAN_SQL = CLEANED_TRANSACTIONS_SQL
+RETAIL_RETENTION_PURGE_SQL = "SELECT * FROM retail_txn WHERE NOT COALESCE(age >= 60, FALSE)"
