@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.ml.classification import averages, class_report, normalized_sigmoids
 from strata.operators.sampling import stratified_split
 from strata.plans.messages import EMOTIONS, STOP_WORDS, VOCABULARY_SIZE
-from strata.session import materialize, run_dir
+from strata.session import materialize, model_dir, path_exists
 from strata.sources.tables import read_table
 
 C = 3.5
@@ -139,13 +139,15 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def emotion_model(spark: SparkSession, root: str) -> DataFrame:
-    return train_and_compare(spark, _messages(spark, root), run_dir(spark, "emotion_model"))
+    return train_and_compare(spark, _messages(spark, root), model_dir(spark, "emotion_model", root))
 
 
 def emotion_scoring(spark: SparkSession, root: str) -> DataFrame:
-    target = run_dir(spark, "emotion_model")
+    """Score posts with the saved pipeline of this source folder, fitting it first if none is saved."""
+    target = model_dir(spark, "emotion_model", root)
     messages = _messages(spark, root)
-    fit_logistic_pipeline(spark, messages, target)
+    if not path_exists(spark, f"{target}/pipeline/metadata"):
+        fit_logistic_pipeline(spark, messages, target)
     model = PipelineModel.load(f"{target}/pipeline")
     posts = messages.filter(F.col("channel") == "post").select("msg_id", "text")
     return score_posts(model, posts)

@@ -83,3 +83,21 @@ def materialize(df):
     instead of recomputing the whole plan.
     """
     return df.checkpoint(eager=True)
+
+
+def model_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder of a job's saved model for one source folder, under the shared folder.
+
+    Training jobs overwrite it; scoring jobs load from it, so a model is trained
+    once and scored many times.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/strata/models/{job}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
