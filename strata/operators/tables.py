@@ -54,3 +54,36 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     """Keep, for each key, the row that comes last in ``order``."""
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """SQL ``INSERT``: append rows by column name; columns they omit become NULL."""
+    return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)
+
+
+def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
+    """``ALTER TABLE ... ADD COLUMN``: a NULL column of the given type."""
+    return df.withColumn(name, F.lit(None).cast(dtype))
+
+
+def change_type(df: DataFrame, name: str, dtype: str, max_length: int | None = None) -> DataFrame:
+    """``ALTER ... TYPE``: cast a column; with ``max_length`` (``VARCHAR(n)``) longer text fails the job."""
+    col = F.col(name).cast(dtype)
+    if max_length is not None:
+        col = F.when(F.length(col) > max_length, F.raise_error(F.lit(f"{name} longer than {max_length}"))).otherwise(col)
+    return df.withColumn(name, col)
+
+
+def truncate(df: DataFrame) -> DataFrame:
+    """``TRUNCATE``: no rows, same schema."""
+    return df.limit(0)
+
+
+def update_from(df: DataFrame, source: DataFrame, key: str, col: str) -> DataFrame:
+    """``UPDATE t JOIN s ON key SET t.col = s.col WHERE t.col IS NULL``.
+
+    The source is reduced to one row per key first (the smallest value), so a key
+    with several donors cannot multiply rows.
+    """
+    donors = source.filter(F.col(col).isNotNull()).groupBy(key).agg(F.min(col).alias("_donor"))
+    return df.join(donors, key, "left").withColumn(col, F.coalesce(F.col(col), F.col("_donor"))).drop("_donor")

@@ -17,7 +17,7 @@ from strata.session import local_session
 
 TABLES = (
     "inventory outlet retail_txn layoffs listings load_readings subscribers campaign_calls "
-    "messages photos banknotes passengers"
+    "messages photos banknotes passengers customer nation orders lineitem part supplier region"
 ).split()
 
 
