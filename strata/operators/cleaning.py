@@ -80,3 +80,19 @@ def winsorize(df: DataFrame, cols: Iterable[str], lower: float = 0.15, upper: fl
         hi = pos.filter(F.col("_p") == n - k_hi - 1).agg(F.max(c)).scalar()
         out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), lo), hi)))
     return out
+
+
+def trim_upper_sigma(df: DataFrame, cols: Iterable[str], k: float = 3.0) -> DataFrame:
+    """Keep rows with x <= mean + k * sample deviation, one column after another.
+
+    Each column's limit is computed on the rows left by the previous columns.
+    Rows with NULL in a column are dropped by its filter, as a comparison mask would.
+    """
+    out = df
+    for c in cols:
+        stats = out.agg(F.avg(c).alias("m"), F.stddev_samp(c).alias("s"))
+        limit = stats.select("m").scalar() + k * stats.select("s").scalar()
+        from strata.session import materialize
+
+        out = materialize(out.filter(F.col(c) <= limit))
+    return out
