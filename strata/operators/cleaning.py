@@ -96,3 +96,32 @@ def trim_upper_sigma(df: DataFrame, cols: Iterable[str], k: float = 3.0) -> Data
 
         out = materialize(out.filter(F.col(c) <= limit))
     return out
+
+
+def replace_sentinels(df: DataFrame, rules: Mapping[str, Iterable]) -> DataFrame:
+    """Turn the listed sentinel values of each column ('', ' ', '?', 0, ...) into NULL."""
+    out = {}
+    for col, values in rules.items():
+        cond = F.col(col).isin(*list(values))
+        out[col] = F.when(cond, F.lit(None).cast(dict(df.dtypes)[col])).otherwise(F.col(col))
+    return df.withColumns(out)
+
+
+# English number words and their values, for columns that spell small numbers out.
+NUMBER_WORDS = {
+    "zero": 0, "one": 1, "two": 2, "three": 3, "four": 4, "five": 5, "six": 6, "seven": 7, "eight": 8,
+    "nine": 9, "ten": 10, "eleven": 11, "twelve": 12, "thirteen": 13, "fourteen": 14, "fifteen": 15,
+    "sixteen": 16, "seventeen": 17, "eighteen": 18, "nineteen": 19, "twenty": 20, "thirty": 30,
+    "forty": 40, "fifty": 50, "sixty": 60, "seventy": 70, "eighty": 80, "ninety": 90,
+}
+
+
+def number_from_words(c) -> "F.Column":
+    """'eleven' gives 11 and 'twenty one' or 'twenty-one' gives 21; digits pass through; other text gives NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    words = F.split(F.regexp_replace(F.lower(F.trim(col)), "-", " "), r"\s+")
+    lookup = F.create_map(*[x for k, v in NUMBER_WORDS.items() for x in (F.lit(k), F.lit(v))])
+    values = F.transform(words, lambda w: lookup[w])
+    total = F.aggregate(values, F.lit(0), lambda acc, v: acc + v)
+    known = F.forall(values, lambda v: v.isNotNull())
+    return F.coalesce(col.try_cast("int"), F.when(known & (F.size(words) > 0), total))

@@ -144,3 +144,13 @@ def top_value(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
         F.min_by(col, F.struct(-F.col("_n"), F.col(col))).alias("top"),
         F.max("_n").alias("freq"),
     )
+
+
+def schema_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its type and non-NULL count (one aggregation), plus the row count."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(df.columns)])
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("type"), F.col(f"_nn{i}").alias("non_null"))
+        for i, (c, t) in enumerate(df.dtypes)
+    ])
+    return counts.select(F.col("_rows").alias("rows"), F.explode(rows).alias("s")).select("s.*", "rows")
