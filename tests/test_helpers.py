@@ -1,6 +1,5 @@
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from strata.ml.linear import ridge
 from strata.ml.selection import random_search
