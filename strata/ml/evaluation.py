@@ -50,3 +50,11 @@ def roc_auc(df: DataFrame, positive: Column, score: Column) -> DataFrame:
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))
+
+
+def feature_importance(model, names: list[str], keep_zero: bool = False) -> "list[tuple[str, float, int]]":
+    """(feature, importance, rank) from a tree model's importances, largest first; zeros dropped by default."""
+    values = model.featureImportances.toArray().tolist()
+    pairs = [(n, float(v)) for n, v in zip(names, values) if keep_zero or v > 0]
+    pairs.sort(key=lambda p: (-p[1], p[0]))
+    return [(n, v, i + 1) for i, (n, v) in enumerate(pairs)]
