@@ -110,38 +110,47 @@ def _outlet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlet_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row: total sales in millions, mean sale, rows, distinct item types, mean rating."""
     return kpis(_outlet(spark, root))
 
 
 def outlet_by_fat_content(spark: SparkSession, root: str) -> DataFrame:
+    """Sales sum, mean, row count and mean rating per canonical fat content."""
     return by_fat_content(_outlet(spark, root))
 
 
 def outlet_by_item_type(spark: SparkSession, root: str) -> DataFrame:
+    """Sales sum, mean, row count and mean rating per item type."""
     return by_item_type(_outlet(spark, root))
 
 
 def outlet_location_fat(spark: SparkSession, root: str) -> DataFrame:
+    """Sales sum, mean, row count and mean rating per location tier and fat content."""
     return location_fat(_outlet(spark, root))
 
 
 def outlet_fat_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per location tier with one column for Low Fat and one for Regular."""
     return fat_pivot(_outlet(spark, root))
 
 
 def outlet_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales per outlet establishment year."""
     return by_year(_outlet(spark, root))
 
 
 def outlet_share_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and whole-number share of all sales per outlet size."""
     return share_by(_outlet(spark, root), "Outlet_size")
 
 
 def outlet_share_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and whole-number share of all sales per location tier."""
     return share_by(_outlet(spark, root), "Outlet_location_type")
 
 
 def outlet_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per outlet type: sales sum, share of total, mean sale, row count, mean rating."""
     return scorecard(_outlet(spark, root))
 
 
