@@ -129,50 +129,62 @@ def _cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, cleaned catalogue written (with its violation report) to a fresh folder."""
     return write_clean(spark, root, run_dir(spark, "inventory_clean"))
 
 
 def inventory_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row: rows, distinct categories, SKUs in stock, out of stock and of unknown stock."""
     return overview(_raw(spark, root))
 
 
 def inventory_repeated_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names held by two or more SKUs, with their SKU counts."""
     return repeated_names(_raw(spark, root))
 
 
 def inventory_top_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten distinct (name, price, discount) triples with the highest discount."""
     return top_discounts(_cleaned(spark, root))
 
 
 def inventory_costly_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct out-of-stock products listed above 300."""
     return costly_out_of_stock(_cleaned(spark, root))
 
 
 def inventory_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Exact sum of selling price times available quantity per category."""
     return revenue_by_category(_cleaned(spark, root))
 
 
 def inventory_low_discount_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct products above 500 with a discount under 10 percent."""
     return low_discount_premium(_cleaned(spark, root))
 
 
 def inventory_category_discount(spark: SparkSession, root: str) -> DataFrame:
+    """The five categories with the highest mean discount (two decimals)."""
     return category_discount(_cleaned(spark, root))
 
 
 def inventory_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Price per gram of distinct products weighing at least 100 g."""
     return unit_price(_cleaned(spark, root))
 
 
 def inventory_weight_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (name, weight) with a Low / Medium / Bulk weight band."""
     return weight_bands(_cleaned(spark, root))
 
 
 def inventory_weight_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of weight times available quantity per category, as 64-bit integers."""
     return weight_by_category(_cleaned(spark, root))
 
 
 def inventory_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows breaking the key, not-null or length rules, one row per rule."""
     return violations(_raw(spark, root))
 
 
