@@ -142,54 +142,67 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layoffs_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned layoff records written to a fresh folder."""
     return write_clean(spark, root, run_dir(spark, "layoffs_clean"))
 
 
 def layoffs_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """One row: smallest and largest layoff count, fraction and date."""
     return ranges(_clean(spark, root))
 
 
 def layoffs_shutdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned records where the whole company was laid off."""
     return shutdowns(_clean(spark, root))
 
 
 def layoffs_by_funding(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned record with funds raised, ordered by funds (NULL last)."""
     return by_funding(_clean(spark, root))
 
 
 def layoffs_totals_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """People laid off per company."""
     return totals(_clean(spark, root), "company")
 
 
 def layoffs_totals_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """People laid off per industry."""
     return totals(_clean(spark, root), "industry")
 
 
 def layoffs_totals_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """People laid off per country."""
     return totals(_clean(spark, root), "country")
 
 
 def layoffs_totals_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """People laid off per funding stage."""
     return totals(_clean(spark, root), "stage")
 
 
 def layoffs_totals_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """People laid off per calendar year."""
     return totals(_clean(spark, root), F.year("date"), "yr")
 
 
 def layoffs_totals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """People laid off per month number, pooled over years."""
     return totals(_clean(spark, root), F.date_format("date", "MM"), "mon")
 
 
 def layoffs_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals with their cumulative sum, undated rows left out."""
     return running_total(_clean(spark, root))
 
 
 def layoffs_top_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, companies in the top five dense ranks by people laid off."""
     return top_companies(_clean(spark, root))
 
 
 def layoffs_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows occurring more than once, with the number of extra copies."""
     return duplicate_rows(_raw(spark, root))
 
 
