@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import TextFunction, with_text_columns
+from strata.llm.batches import TextFunction, each, with_text_columns
 from strata.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -134,7 +134,7 @@ def searched(df: DataFrame, benchmark: DataFrame) -> DataFrame:
             out,
             "text",
             "n_words bigint, _hits array<struct<first:bigint,end:bigint>>, _items array<string>",
-            lambda items=items: window_search(items),
+            lambda items=items: each(window_search(items)),
         )
         out = part.withColumns({"hits": F.concat("hits", "_hits"), "items": F.array_union("items", "_items")}).drop("_hits", "_items")
     return out

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.batches import TextFunction, with_text_columns
+from strata.llm.batches import TextFunction, each, with_text_columns
 from strata.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 200  # labelled documents per language that a dictionary is made from
@@ -93,7 +93,7 @@ def identified(df: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without letters gets the language ``und``, a score of 0 and is
     rejected.  All rows and other columns stay.
     """
-    return with_text_columns(df, "text", "lang_pred string, score double, rejected boolean", model.classifier)
+    return with_text_columns(df, "text", "lang_pred string, score double, rejected boolean", lambda: each(model.classifier()))
 
 
 def _held_out(key: Column) -> Column:
