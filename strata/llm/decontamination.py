@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import TextFunction, each, with_text_columns
+from strata.llm.columns import set_apart
 from strata.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -126,7 +127,11 @@ def searched(df: DataFrame, benchmark: DataFrame) -> DataFrame:
     text, has none.  Null and empty documents have no words and no hits.  All rows
     and other columns stay; existing columns of the three names are replaced.
     """
-    out = df.drop("n_words", "hits", "items").withColumns(
+    return set_apart(df, ["text"], lambda apart: _searched(apart, benchmark))
+
+
+def _searched(df: DataFrame, benchmark: DataFrame) -> DataFrame:
+    out = df.withColumns(
         {"hits": F.array().cast("array<struct<first:bigint,end:bigint>>"), "items": F.array().cast("array<string>")}
     )
     for items in _item_blocks(benchmark):

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import set_apart
 from strata.llm.decontamination import word_bytes
 from strata.llm.graph import components
 from strata.session import materialize
@@ -200,8 +201,12 @@ def grouped(docs: DataFrame) -> DataFrame:
     and empty ones too) stand alone.  Other columns pass through; rows with a null id
     can share a group, whose class is the smallest id that is not null.
     """
+    return set_apart(docs, ["doc_id", "text"], _grouped)
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
     worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
-    keyed = docs.drop("class_id").withColumn("key", F.when(worded, _text_key(F.col("text"))))
+    keyed = docs.withColumn("key", F.when(worded, _text_key(F.col("text"))))
     known = keyed.filter("key IS NOT NULL").select("doc_id", "text", "key")
     roots = components(near_links(known)).withColumnRenamed("node", "key")
     ids = known.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(roots, "key", "left")

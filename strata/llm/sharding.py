@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import set_apart
 from strata.llm.ordering import numbered
 from strata.sources.tables import read_table
 
@@ -51,16 +52,19 @@ def with_shards(df: DataFrame, id_column: str = "doc_id", shards: int = SHARDS,
     identical rows get places of their own.  Existing columns of the two names
     are replaced.  An empty table stays empty.
     """
-    rows, total = numbered(df.drop("shard", "slot"), id_column, "_number")
 
-    @F.pandas_udf("long")
-    def place(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permuted(numbers.to_numpy(), total, seed))
+    def placed(apart: DataFrame) -> DataFrame:
+        rows, total = numbered(apart, id_column, "_number")
 
-    placed = rows.withColumn("_place", place("_number"))
-    return placed.withColumns(
-        {"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards).cast("long")}
-    ).drop("_number", "_place")
+        @F.pandas_udf("long")
+        def place(numbers: pd.Series) -> pd.Series:
+            return pd.Series(permuted(numbers.to_numpy(), total, seed))
+
+        at = F.col("_place")
+        columns = {"shard": (at % shards).cast("int"), "slot": F.floor(at / shards).cast("long")}
+        return rows.withColumn("_place", place("_number")).withColumns(columns).drop("_number", "_place")
+
+    return set_apart(df, [id_column], placed)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import set_apart
 from strata.session import materialize
 from strata.sources.tables import read_table
 
@@ -93,8 +94,12 @@ def judged(pages: DataFrame, rules: Sequence[tuple[str, str]] = SITE_RULES) -> D
     without ``://`` has an empty host and path and is judged like the other pages of
     that host.  Existing columns of these names are replaced; all rows are kept.
     """
+    return set_apart(pages, ["url"], lambda apart: _judged(apart, rules))
+
+
+def _judged(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     host, path = host_and_path(F.col("url"))
-    rows = pages.drop("rule", "verdict", "template", "blocked").withColumns({"host": host, "path": path})
+    rows = pages.withColumns({"host": host, "path": path})
     rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     rows = materialize(with_templates(rows.withColumn("blocked", (F.col("_rule.verdict") == "block").cast("int"))))
     counts = rows.groupBy("host", "template").agg(F.sum("blocked").alias("_bad"), F.count("blocked").alias("_known"))
