@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from strata.llm.columns import set_apart
 from strata.llm.decontamination import word_bytes
 from strata.llm.graph import components
+from strata.llm.storage import stored
 from strata.session import materialize
 from strata.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 5  # a pair at the threshold shares no band once in 150,000 times
-LEADERS = 2  # documents of a band's bucket that all others there are compared with
 SLICE_WORDS = 200_000  # words of a long text that are hashed at once
 BATCH_SHINGLES = 200_000  # shingles whose processes run side by side
 
@@ -167,33 +167,45 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def near_links(docs: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the keys of different texts that are near duplicates.
-
-    ``docs`` has ``doc_id``, ``text`` and the text's ``key``.  A bucket's members are
-    compared with a few leaders, drawn anew for each band, and not with each other.
-    """
-    copies = docs.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    banded = docs.select("key", "text").mapInArrow(_band_batches, "key bigint, bands array<bigint>")
-    buckets = materialize(banded.select("key", F.explode("bands").alias("band")).distinct())
-    orders = [F.struct(F.xxhash64("band", "key", F.lit(i)), "key") for i in range(LEADERS)]
-    leaders = buckets.groupBy("band").agg(F.count("*").alias("n"), F.array(*[F.min(o)["key"] for o in orders]).alias("leaders"))
-    pairs = (
-        buckets.join(leaders.filter("n > 1").select("band", F.explode("leaders").alias("leader")), "band")
-        .filter("key <> leader")
-        .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-        .distinct()
-    )
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(copies, "key")
-    wanted = wanted.select(F.col("key").alias("_key"), F.col("doc_id").alias("_doc_id"))
-    texts = docs.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
-    texts = texts.select("key", "text")
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of keys whose texts are similar enough."""
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_verified_batches, "a bigint, b bigint")
 
 
+def _bucket_members(docs: DataFrame) -> DataFrame:
+    """Texts that share a band with others: ``key``, ``band``, and ``mates``, the size of all its buckets."""
+    banded = docs.select("key", "text").mapInArrow(_band_batches, "key bigint, bands array<bigint>")
+    buckets = stored(banded.select("key", F.explode("bands").alias("band")).distinct(), "near_duplicates")
+    shared = materialize(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
+    return materialize(shared.join(shared.groupBy("key").agg(F.sum("n").alias("mates")), "key").select("key", "band", "mates"))
+
+
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each key among the members."""
+    copies = docs.groupBy("key").agg(F.min("doc_id").alias("_doc_id")).withColumnRenamed("key", "_key")
+    wanted = copies.join(members.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi")
+    chosen = docs.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
+    return stored(chosen.select("key", "text"), "near_duplicates")
+
+
+def near_groups(docs: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for the keys of texts that have near duplicates.
+
+    ``docs`` has ``doc_id``, ``text`` and the text's ``key``.  All pairs of a large
+    bucket would be too many.  Each member is compared with its bucket's two leaders:
+    the one with the most bucket mates, which stands in the middle of a group, and one
+    drawn by hash for each band.
+    """
+    members = _bucket_members(docs)
+    central, drawn = F.max(F.struct("mates", "key")), F.min(F.struct(F.xxhash64("band", "key"), "key"))
+    leaders = members.groupBy("band").agg(F.array(central["key"], drawn["key"]).alias("leaders"))
+    pairs = members.join(leaders.select("band", F.explode("leaders").alias("leader")), "band").filter("key <> leader")
+    pairs = pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    return components(_compared(pairs, _texts_of(docs, members)))
+
+
 def grouped(docs: DataFrame) -> DataFrame:
     """Add ``class_id`` to rows of ``doc_id`` and ``text``: the smallest id of the row's group.
 
@@ -208,7 +220,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
     keyed = docs.withColumn("key", F.when(worded, _text_key(F.col("text"))))
     known = keyed.filter("key IS NOT NULL").select("doc_id", "text", "key")
-    roots = components(near_links(known)).withColumnRenamed("node", "key")
+    roots = near_groups(known).withColumnRenamed("node", "key")
     ids = known.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(roots, "key", "left")
     ids = ids.withColumn("root", F.coalesce("root", "key"))
     classes = ids.groupBy("root").agg(F.min("first_id").alias("class_id"))
