@@ -61,3 +61,36 @@ SELECT 'order' AS kind, l_orderkey AS id, list_total FROM wc WHERE list_total >
 UNION ALL
 SELECT 'customer', o_custkey, SUM(list_total) FROM wc GROUP BY o_custkey HAVING SUM(list_total) > 1000
 """
+
+
+def customers_per_nation(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each nation and how many of them have ordered.
+
+    Nations without customers count 0.  Customers of no known nation share one row
+    with a null nation.
+    """
+    ordered = read_table(spark, root, "orders").select("o_custkey").distinct()
+    nation = read_table(spark, root, "nation").select(F.col("n_nationkey").cast("int"), "n_name")
+    customer = read_table(spark, root, "customer").select("c_custkey", F.col("c_nationkey").cast("int"))
+    counts = (
+        customer.join(ordered, F.col("c_custkey") == F.col("o_custkey"), "left")
+        .groupBy("c_nationkey")
+        .agg(F.count("*").alias("customers"), F.count("o_custkey").alias("with_orders"))
+    )
+    joined = counts.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "full")
+    return joined.groupBy("n_nationkey", "n_name").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("customers", "with_orders")]
+    )
+
+
+CUSTOMERS_PER_NATION_SQL = """
+WITH c AS (
+    SELECT n.n_nationkey, n.n_name, c_custkey IN (SELECT o_custkey FROM orders WHERE o_custkey IS NOT NULL) AS ordered
+    FROM customer LEFT JOIN nation n ON c_nationkey = n.n_nationkey
+)
+SELECT n_nationkey::INT AS n_nationkey, n_name, count(*) AS customers, count(*) FILTER (ordered) AS with_orders
+FROM c GROUP BY ALL
+UNION ALL
+SELECT n_nationkey::INT, n_name, 0, 0 FROM nation
+WHERE n_nationkey NOT IN (SELECT c_nationkey FROM customer WHERE c_nationkey IS NOT NULL)
+"""
