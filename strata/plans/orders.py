@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.relational import not_in
 from strata.sources.tables import read_table
 
 
@@ -94,3 +95,25 @@ UNION ALL
 SELECT n_nationkey::INT, n_name, 0, 0 FROM nation
 WHERE n_nationkey NOT IN (SELECT c_nationkey FROM customer WHERE c_nationkey IS NOT NULL)
 """
+
+
+def orders_null_aware_not_in(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose customer is not in the list of indebted customers, by SQL's ``NOT IN`` rules.
+
+    A customer with an unknown balance puts a null on the list, and then no order qualifies.
+    """
+    indebted = (
+        read_table(spark, root, "customer")
+        .filter("c_acctbal < 0 OR c_acctbal IS NULL")
+        .select(F.when(F.col("c_acctbal").isNotNull(), F.col("c_custkey")).alias("c_custkey"))
+    )
+    orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey")
+    return not_in(orders, "o_custkey", indebted, "c_custkey")
+
+
+ORDERS_NULL_AWARE_NOT_IN_SQL = """
+SELECT o_orderkey, o_custkey FROM orders
+WHERE o_custkey NOT IN (
+    SELECT CASE WHEN c_acctbal IS NOT NULL THEN c_custkey END FROM customer WHERE c_acctbal < 0 OR c_acctbal IS NULL
+)
+"""
