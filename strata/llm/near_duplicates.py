@@ -31,6 +31,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 5  # a pair at the threshold shares no band once in 150,000 times
 SLICE_WORDS = 200_000  # words of a long text that are hashed at once
 BATCH_SHINGLES = 200_000  # shingles whose processes run side by side
+LEADERS = 8  # members of a divided bucket that are compared first; each further step takes as many times more
 
 _COMPONENTS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -190,20 +191,47 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     return stored(chosen.select("key", "text"), "near_duplicates")
 
 
+def _open_buckets(members: DataFrame, roots: DataFrame, settled: int) -> DataFrame:
+    """Members of buckets of more than ``settled`` texts that are not yet all in one group.
+
+    ``place`` is a member's drawn place among the ``n`` of its bucket, on average.
+    """
+    named = members.select("key", "band").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    named = named.withColumn("root", F.coalesce("root", "key"))
+    whole = named.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    drawn = F.pmod(F.xxhash64("band", "key"), F.lit(1 << 30)) / (1 << 30)
+    split = named.join(whole.filter((F.col("low") < F.col("high")) & (F.col("n") > settled)), "band")
+    return materialize(split.select("key", "band", "root", "n", (drawn * F.col("n")).alias("place")))
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` for the keys of texts that have near duplicates.
 
     ``docs`` has ``doc_id``, ``text`` and the text's ``key``.  All pairs of a large
-    bucket would be too many.  Each member is compared with its bucket's two leaders:
-    the one with the most bucket mates, which stands in the middle of a group, and one
-    drawn by hash for each band.
+    bucket would be too many.  Each member is first compared with its bucket's two
+    leaders: the one with the most bucket mates, which stands in the middle of a group,
+    and one drawn by hash for each band.  Where a bucket still holds several groups,
+    more and more of its members are compared with those of other groups, until it is
+    one group or every such pair has been compared.  So no link between groups is lost.
     """
     members = _bucket_members(docs)
+    texts = _texts_of(docs, members)
     central, drawn = F.max(F.struct("mates", "key")), F.min(F.struct(F.xxhash64("band", "key"), "key"))
     leaders = members.groupBy("band").agg(F.array(central["key"], drawn["key"]).alias("leaders"))
     pairs = members.join(leaders.select("band", F.explode("leaders").alias("leader")), "band").filter("key <> leader")
     pairs = pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-    return components(_compared(pairs, _texts_of(docs, members)))
+    roots = components(_compared(pairs, texts))
+    settled, low, high = 2, 0, LEADERS  # the first leaders settle buckets of two
+    while not (split := _open_buckets(members, roots, settled)).isEmpty():
+        leading = split.filter((F.col("place") >= low) & (F.col("place") < high))
+        leading = leading.select("band", F.col("key").alias("leader"), F.col("root").alias("led"))
+        pairs = split.join(leading, "band").filter("root <> led")
+        pairs = pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+        found = materialize(_compared(pairs, texts))
+        if not found.isEmpty():
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
+        settled, low, high = high, high, high * LEADERS
+    return roots
 
 
 def grouped(docs: DataFrame) -> DataFrame:

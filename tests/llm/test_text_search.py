@@ -85,6 +85,27 @@ def test_group_of_many_near_copies_is_whole(spark):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_groups_equal_brute_force(spark):
+    """Versions of a few texts that lie just above and just below the threshold of each other."""
+    rng = random.Random(8)
+    texts = []
+    for i in range(240):
+        words = prose(i % 3, 200).split()
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(200)] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    bags = [near_duplicates.bag(t) for t in texts]
+    groups = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if groups[i] != groups[j] and near_duplicates.similarity(bags[i], bags[j]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    found = near_duplicates.grouped(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(groups))
+    assert len(set(groups)) > 3
+
+
 def brute_repeats(texts, length=200):
     seen, found = {}, []
     for text in texts:
