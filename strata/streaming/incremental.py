@@ -3,7 +3,8 @@
 The target is Parquet partitioned by a coarse column (the sale month).  Each
 batch rewrites only the partitions that receive its rows or hold older copies of
 its keys (dynamic partition overwrite), so a daily batch costs the size of a few
-months, not of the whole table.  Progress (the last merged batch) is recorded
+months, not of the whole table.  A partition whose last row moved away is overwritten
+with one row marked as gone, which readers skip.  Progress (the last merged batch) is recorded
 after each merge; a rerun starts at the first unfinished batch, and re-merging a
 finished batch rewrites the same rows.
 """
@@ -37,16 +38,22 @@ def read_progress(spark: SparkSession, target: str) -> str | None:
         stream.close()
 
 
-def write_progress(spark: SparkSession, target: str, batch: str) -> None:
-    """Write progress to a temporary file, then rename it over the old one."""
-    tmp, fs = _fs(spark, f"{target}/_progress.json.tmp")
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file beside ``path`` and rename it over the old one in one step."""
+    jvm = spark.sparkContext._jvm
+    tmp, fs = _fs(spark, f"{path}.tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(json.dumps({"last_batch": batch}).encode()))
+    out.write(bytearray(text.encode()))
     out.close()
-    final, _ = _fs(spark, f"{target}/_progress.json")
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(_fs(spark, path)[0]), options)
+
+
+def write_progress(spark: SparkSession, target: str, batch: str) -> None:
+    replace_file(spark, f"{target}/_progress.json", json.dumps({"last_batch": batch}))
 
 
 def merge_batches(
@@ -55,17 +62,19 @@ def merge_batches(
     target: str,
     key: str,
     batch_of: Column,
+    within: Callable[[str], Column],
     partition_of: Column,
     clean: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     max_batches: int | None = None,
 ) -> int:
     """Merge every batch after the recorded progress, in batch order; return how many were merged.
 
+    ``batch_of`` names a row's batch.  ``within`` gives the same as a condition on
+    stored columns for one batch, so that only its part of the source is read.
     ``clean`` splits a batch into (good rows, quarantined rows).
     """
-    keyed = source.withColumn("_batch", batch_of.cast("string"))
     done = read_progress(spark, target)
-    pending = keyed.select("_batch").distinct()
+    pending = source.select(batch_of.cast("string").alias("_batch")).distinct()
     if done is not None:
         pending = pending.filter(F.col("_batch") > done)
     batches = sorted(r[0] for r in pending.collect() if r[0] is not None)
@@ -74,21 +83,23 @@ def merge_batches(
     merged = 0
     table = f"{target}/table"
     for b in batches:
-        rows = keyed.filter(F.col("_batch") == b).drop("_batch")
-        good, bad = clean(rows)
+        good, bad = clean(source.filter(within(b)))
         bad.withColumn("_batch", F.lit(b)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("_batch").parquet(f"{target}/quarantine")
-        incoming = materialize(good.withColumn("_part", partition_of.cast("string")))
+        incoming = materialize(good.withColumns({"_gone": F.lit(False), "_part": partition_of.cast("string")}))
         _, fs = _fs(spark, table)
         exists = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table))
         if exists:
-            current = spark.read.parquet(table)
+            current = spark.read.schema(incoming.schema).parquet(table).filter("NOT _gone")
             holding = current.join(incoming.select(key), key, "left_semi").select("_part")
             parts = [r[0] for r in incoming.select("_part").union(holding).distinct().collect()]
             affected = current.filter(F.col("_part").isin(parts))
             kept = affected.join(incoming.select(key), key, "left_anti")
             out = materialize(kept.unionByName(incoming))
+            emptied = set(parts) - {r[0] for r in out.select("_part").distinct().collect()}
+            gone = spark.createDataFrame([(True, part) for part in emptied], "_gone boolean, _part string")
+            out = out.unionByName(gone, allowMissingColumns=True)
         else:
             out = incoming
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(table)
@@ -98,4 +109,4 @@ def merge_batches(
 
 
 def read_merged(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(f"{target}/table").select(*columns)
+    return spark.read.parquet(f"{target}/table").filter("NOT _gone").select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.cleaning import delete_where
-from strata.streaming.incremental import _fs
+from strata.streaming.incremental import _fs, replace_file
 
 
 def _pointer(table: str) -> str:
@@ -33,14 +33,7 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 
 
 def _set_version(spark: SparkSession, table: str, version: str) -> None:
-    tmp, fs = _fs(spark, _pointer(table) + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode()))
-    out.close()
-    final, _ = _fs(spark, _pointer(table))
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    replace_file(spark, _pointer(table), version)
 
 
 def publish(spark: SparkSession, df: DataFrame, table: str) -> str:

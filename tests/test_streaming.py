@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from strata.plans import banknotes, retail
+from strata.sources.tables import SCHEMAS
 from strata.streaming.incremental import read_progress
 from strata.streaming.purge import current_version
 from tests.conftest import assert_matches_sql
@@ -39,6 +40,21 @@ def test_incremental_merge_resumes_and_matches_clean(spark, odd, tmp_path):
     assert rerun.count() == out.count()
 
 
+def test_replacing_the_only_row_of_a_month_leaves_one_row(spark, tmp_path):
+    schema = SCHEMAS["retail_txn"]
+    months = [("2022-01-05", "2022-01-06 08:00:00"), ("2022-03-07", "2022-02-01 00:00:00"), ("2022-03-09", "2022-02-28 23:59:59")]
+    values = {"transactions_id": 1, "customer_id": 7, "quantiy": 1, "cogs": 2, "total_sale": 5, "gender": "Male",
+              "category": "Beauty", "sale_time": "10:00:00"}
+    raw = None
+    for i, (sold, loaded) in enumerate(months):
+        row = {**values, "transactions_id": 2 if i == 2 else 1, "sale_date": sold, "loaded_at": loaded}
+        fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+        one = spark.range(1).select(*[F.lit(row.get(name)).cast(kind).alias(name) for name, kind in fields])
+        raw = one if raw is None else raw.unionByName(one)
+    out = retail.incremental_clean(spark, raw, str(tmp_path / "t"), period="month")
+    assert sorted((r.transactions_id, str(r.sale_date)) for r in out.collect()) == [(1, "2022-03-07"), (2, "2022-03-09")]
+
+
 def test_purge_is_idempotent(spark, odd, tmp_path):
     from strata.streaming.purge import publish, read_current
 
