@@ -69,15 +69,16 @@ def winsorize(df: DataFrame, cols: Iterable[str], lower: float = 0.15, upper: fl
 
     n counts all rows; order statistics come from exact positions (no interpolation).
     """
-    from strata.operators.positions import with_position
+    from strata.operators.positions import value_positions
 
     out = df
     for c in cols:
         n = df.agg(F.count(F.lit(1))).scalar()
         k_lo, k_hi = F.floor(n * F.lit(lower)), F.floor(n * F.lit(upper))
-        pos = with_position(df.select(c), [F.col(c).asc_nulls_last()], "_p", start=0)
-        lo = pos.filter(F.col("_p") == k_lo).agg(F.max(c)).scalar()
-        hi = pos.filter(F.col("_p") == n - k_hi - 1).agg(F.max(c)).scalar()
+        placed = value_positions(df, c)
+        lo = placed.filter((F.col("_from") <= k_lo) & (F.col("_upto") > k_lo)).agg(F.max(c)).scalar()
+        last = n - k_hi - 1
+        hi = placed.filter((F.col("_from") <= last) & (F.col("_upto") > last)).agg(F.max(c)).scalar()
         out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), lo), hi)))
     return out
 

@@ -137,6 +137,17 @@ def with_rank(
     return out
 
 
+def value_positions(df: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct known value with the 0-based sorted positions it fills: ``_from`` up to before ``_upto``.
+
+    Values are counted before they are sorted, so a value that most rows share is one row.
+    """
+    group = list(partition_by)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_count"))
+    upto = running_sum(counts, "_count", group, [value], "_upto").withColumn("_upto", F.col("_upto").cast("long"))
+    return upto.withColumn("_from", F.col("_upto") - F.col("_count")).drop("_count")
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -146,30 +157,26 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n - 1) * p, per group.
 
-    Only the order statistics that the quantiles need are kept after the
-    positions are assigned, so no group's values are ever held in memory at once
-    (unlike ``percentile``, which keeps a map of every distinct value).
+    No group's values are ever held in memory at once (unlike ``percentile``, which
+    keeps a map of every distinct value).
     Returns one row per group with ``n`` and one column per probability.
     """
     group = list(partition_by)
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    values = df.select(*group, value).filter(F.col(value).isNotNull())
-    pos = with_position(values, [F.col(value).asc()], "_p", start=0, partition_by=group)
-    sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    with_n = _null_safe_join(pos, sizes, group)
-    wanted = F.lit(False)
-    for p in probs:
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        wanted = wanted | (F.col("_p") == F.floor(h)) | (F.col("_p") == F.ceil(h))
-    picked = with_n.filter(wanted)
-    aggs = [F.first("_n").alias("n")]
+    placed = value_positions(df, value, group)
+    sizes = placed.groupBy(*group).agg(F.max("_upto").alias("_n"))
+    with_n = _null_safe_join(placed, sizes, group) if group else placed.withColumn("_n", sizes.scalar())
+
+    def at(position: Column) -> Column:
+        held = (F.col("_from") <= position) & (position < F.col("_upto"))
+        return F.max(F.when(held, F.col(value).cast("double")))
+
+    aggs = [F.max("_n").alias("n")]
     for p, nm in zip(probs, names):
         h = (F.col("_n") - 1) * F.lit(float(p))
-        lo = F.max(F.when(F.col("_p") == F.floor(h), F.col(value).cast("double")))
-        hi = F.max(F.when(F.col("_p") == F.ceil(h), F.col(value).cast("double")))
-        frac = F.max(h - F.floor(h))
-        aggs.append((lo + (hi - lo) * frac).alias(nm))
-    return picked.groupBy(*group).agg(*aggs)
+        lo, hi = at(F.floor(h)), at(F.ceil(h))
+        aggs.append((lo + (hi - lo) * F.max(h - F.floor(h))).alias(nm))
+    return with_n.groupBy(*group).agg(*aggs)
 
 
 def running_sum(

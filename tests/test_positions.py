@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.operators.positions import exact_quantiles, running_sum, with_position, with_rank
+from strata.operators.positions import exact_quantiles, running_sum, value_positions, with_position, with_rank
 
 
 def test_global_positions_are_consecutive_and_follow_the_order(spark):
@@ -55,6 +55,14 @@ def test_exact_quantiles_match_percentile(spark):
             assert abs(g[name] - q) < 1e-9
 
 
+def test_a_value_that_most_rows_share_is_sorted_as_one_row(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 900, 5.0).otherwise(F.col("id").cast("double")).alias("x"))
+    placed = value_positions(df, "x")
+    assert placed.count() == 101
+    assert placed.filter("x = 5").select("_from", "_upto").first() == (0, 900)
+    assert exact_quantiles(df, "x", [0.5, 0.95]).first()[1:] == (5.0, df.agg(F.percentile("x", 0.95)).first()[0])
+
+
 def test_running_sum_shares_value_on_ties(spark):
     rows = [(i, "hot" if i % 2 else f"c{i % 7}", i // 4, float(i % 5)) for i in range(800)]
     df = spark.createDataFrame(rows, "id long, cust string, t long, x double")
