@@ -146,13 +146,10 @@ def default_classifier(spark: SparkSession, calls: DataFrame, per_class: int = 1
               OneHotEncoder(inputCols=[f"{c}_i" for c in CODED], outputCols=[f"{c}_v" for c in CODED], handleInvalid="keep"),
               VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CODED], outputCol="raw"),
               StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True)]
-    width = len(NUMERIC) + 64
+    width = len(Pipeline(stages=stages).fit(train).transform(train.limit(1)).first()["scaled"])
     stages += [RandomFourierFeatures(inputCol="scaled", outputCol="lifted", gamma=1.0 / width, components=256, seed=seed,
-                                     numFeatures=0),
-               LinearSVC(featuresCol="lifted", regParam=1.0 / max(n, 1), standardization=False, maxIter=50)]
-    prep = Pipeline(stages=stages[:4]).fit(train)
-    dims = len(prep.transform(train.limit(1)).first()["scaled"])
-    stages[4].set(stages[4].numFeatures, dims)
+                                     numFeatures=width),
+               LinearSVC(featuresCol="lifted", regParam=1.0 / max(n, 1), standardization=False, maxIter=100)]
     model = Pipeline(stages=stages).fit(train)
     return model.transform(test).select("contact_id", F.col("label").cast("int").alias("actual"),
                                         F.col("prediction").cast("int").alias("predicted"))
