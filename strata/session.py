@@ -9,7 +9,7 @@ setting is missing.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -43,13 +43,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "strat
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting a scratch one only if none is set."""
+    """Return the session's shared checkpoint folder; a local session without one gets a scratch folder.
+
+    Executors of a cluster cannot share such a folder, so there the setting must be given.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a folder that its executors share")
         configured = tempfile.mkdtemp(prefix="strata-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -70,8 +75,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     base = shared_dir(spark)
     path = f"{base}/strata/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    files, folder = _hadoop_path(spark, path)
+    files.mkdirs(folder)
     return path
 
 
@@ -97,7 +102,12 @@ def model_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/strata/models/{job}/{digest}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as its own object."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, found = _hadoop_path(spark, path)
+    return files.exists(found)
