@@ -47,8 +47,7 @@ def vote(models: Sequence, df: DataFrame, key: str, classes: Sequence[float], se
     """(key, label, prediction) by majority vote (smallest class on ties); optionally out-of-bag only."""
     scored = df.select(key, "label", "features")
     for m, model in enumerate(models):
-        pred = model.transform(scored.select(key, "features")).select(key, F.col("prediction").alias(f"_p{m}"))
-        scored = scored.join(pred, key)
+        scored = model.transform(scored).withColumnRenamed("prediction", f"_p{m}").drop("rawPrediction", "probability")
     votes = []
     for c in classes:
         total = F.lit(0)

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 
 @dataclass
 class MultinomialModel:
@@ -47,7 +49,7 @@ def fit_multinomial(counts: DataFrame, labels: DataFrame, doc: str, label: str,
     classes = sorted(docs_per_class)
     n_docs = sum(docs_per_class.values())
     labelled = counts.join(labels.select(doc, F.col(label).cast("string").alias("_c")), doc)
-    per_term = labelled.groupBy("term").pivot("_c", classes).agg(F.sum("count")).persist()
+    per_term = materialize(labelled.groupBy("term").pivot("_c", classes).agg(F.sum("count")))
     totals = {str(r[0]): r[1] for r in labelled.groupBy("_c").agg(F.sum("count")).collect()}
     vocab_size = per_term.count()
     lps, unseen = [], []

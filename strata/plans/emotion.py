@@ -116,9 +116,10 @@ def train_and_compare(spark: SparkSession, messages: DataFrame, target: str, see
     logistic, train, test, vocab, idf1 = fit_logistic_pipeline(spark, messages, target, seed)
     forest = _pipeline(vocab, idf1, RandomForestClassifier(
         numTrees=500, maxDepth=5, featureSubsetStrategy="sqrt", seed=seed)).fit(train)
-    reports = [_report(logistic, test, "logistic_regression"), _report(forest, test, "random_forest")]
-    for rep in reports:
-        averages(rep).withColumn("model", F.lit(rep.first()["model"])).write.mode("append").json(f"{target}/averages")
+    names = ["logistic_regression", "random_forest"]
+    reports = [_report(model, test, name) for model, name in zip((logistic, forest), names)]
+    means = [averages(rep).withColumn("model", F.lit(name)) for rep, name in zip(reports, names)]
+    means[0].unionByName(means[1]).write.mode("overwrite").json(f"{target}/averages")
     report = reports[0].unionByName(reports[1])
     return report.select("model", F.col("cls").alias("emotion"), "precision", "recall", "f1", "support")
 
