@@ -106,6 +106,14 @@ def test_groups_equal_brute_force(spark):
     assert len(set(groups)) > 3
 
 
+def test_link_between_ordinary_members_of_a_large_bucket(spark):
+    """All texts share a long start and lie just below the threshold; each is just above it with one other."""
+    start = prose(9, 204)
+    rows = [(i, " ".join([start, *[f"both{i // 2}x{j}" for j in range(2)], *[f"own{i}x{j}" for j in range(24)]])) for i in range(160)]
+    found = near_duplicates.grouped(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(160)}
+
+
 def brute_repeats(texts, length=200):
     seen, found = {}, []
     for text in texts:
