@@ -1,8 +1,10 @@
 """Judging URLs by path templates learned per host from partly labelled pages.
 
-Paths of a host form a tree of segments.  From the top down, segments that are
-rare below their parent (page numbers, slugs) become the wildcard ``*``, and so do
-branches whose share of blocked pages does not differ clearly from their siblings'.
+Paths of a host form a tree of segments.  From the top down, segments with few pages
+(page numbers, slugs) become the wildcard ``*``, and so do branches whose share of
+blocked pages does not differ clearly from their siblings'.  Blocked branches say
+nothing about siblings without labels: an unlabelled branch beside blocked pages keeps
+its name, and branches with only blocked labels share a wildcard of their own, ``*!``.
 Each resulting template is blocked if its labelled pages are mostly blocked, with
 counts smoothed towards the share over all hosts.
 """
@@ -28,8 +30,8 @@ SITE_RULES = (
 )
 DEPTH = 4  # path segments with a branch of their own; deeper ones share their parent's template
 MIN_PAGES = 5  # pages that a segment needs to keep its name
-MIN_SHARE = 0.05  # and its least share of the parent's pages
 CLEAR_Z = 1.96  # standard errors between the block rates of branches that stay apart
+ALL_BLOCKED = "*!"  # wildcard of branches whose labels are all blocked
 PRIOR_PAGES = 4.0  # weight of the overall block rate in each template's
 BLOCK_FROM = 0.8  # smoothed share of blocked pages from which a template is blocked
 
@@ -78,12 +80,14 @@ def with_templates(pages: DataFrame) -> DataFrame:
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("_known") + 1 / others))
         gap = F.abs(F.col("_bad") / F.col("_known") - (F.col("_bad_all") - F.col("_bad")) / others)
         apart = (F.col("_known") > 0) & (others > 0) & (gap > CLEAR_Z * error)
-        common = (F.col("_n") >= MIN_PAGES) & (F.col("_n") >= MIN_SHARE * F.col("_n_all"))
-        named = both.filter(common & apart).select("host", "template", "_part", F.lit(True).alias("_named"))
-        step = F.when(F.col("_named"), F.col("_part")).otherwise("*")
-        rows = _joined(rows, named, ["host", "template", "_part"]).withColumn(
-            "template", F.when(F.col("_part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), step))
-        ).drop("_named")
+        unlabelled = (F.col("_known") == 0) & (F.col("_bad_all") > 0)
+        all_blocked = (F.col("_known") > 0) & (F.col("_bad") == F.col("_known")) & (F.col("_n_all") - F.col("_n") > others)
+        step = F.when(apart | unlabelled, F.col("_part")).when(all_blocked, F.lit(ALL_BLOCKED))
+        steps = both.filter(F.col("_n") >= MIN_PAGES).select("host", "template", "_part", step.alias("_step"))
+        rows = _joined(rows, steps.filter("_step IS NOT NULL"), ["host", "template", "_part"]).withColumn(
+            "template",
+            F.when(F.col("_part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("_step", F.lit("*")))),
+        ).drop("_step")
     return rows.drop("_part", "_parts")
 
 
@@ -105,7 +109,7 @@ def _judged(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     counts = rows.groupBy("host", "template").agg(F.sum("blocked").alias("_bad"), F.count("blocked").alias("_known"))
     overall = rows.agg(F.avg("blocked")).first()[0] or 0.0
     share = (F.coalesce("_bad", F.lit(0)) + PRIOR_PAGES * overall) / (F.col("_known") + PRIOR_PAGES)
-    blocked = counts.filter(share >= BLOCK_FROM).select("host", "template", F.lit("block").alias("_learned"))
+    blocked = counts.filter((F.col("_known") > 0) & (share >= BLOCK_FROM)).select("host", "template", F.lit("block").alias("_learned"))
     return (
         _joined(rows, blocked, ["host", "template"])
         .withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", "_learned", F.lit("allow"))})
