@@ -117,44 +117,3 @@ SELECT p AS positives, n AS negatives,
        CASE WHEN p > 0 AND n > 0 THEN (rs - p * (p + 1) / 2.0) / (p * n) END AS auc
 FROM c
 """
-
-
-CODED = ["job", "marital", "education", "default", "housing", "loan", "contact", "poutcome"]
-NUMERIC = ["age", "campaign", "pdays", "previous"]
-
-
-def default_classifier(spark: SparkSession, calls: DataFrame, per_class: int = 1000, seed: int = 3) -> DataFrame:
-    """Drop rows with unknown codes, take ``per_class`` rows of each outcome, one-hot, scale and fit an
-    RBF-approximating SVM; return per-row test verdicts (contact_id, actual, predicted)."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-
-    from strata.functions.hashing import seeded_uniform
-    from strata.ml.kernels import RandomFourierFeatures
-    from strata.session import materialize
-
-    valid = calls.filter(F.col("y").isin("yes", "no"))
-    for c in CODED:
-        valid = valid.filter(F.col(c).isNotNull() & (F.col(c) != "unknown"))
-    sample = per_class_sample(valid, "contact_id", "y", per_class, seed).withColumn(
-        "label", (F.col("y") == "yes").cast("double"))
-    sample = materialize(sample.withColumn("_u", seeded_uniform(seed, "contact_id")))
-    train, test = sample.filter(F.col("_u") >= 0.25), sample.filter(F.col("_u") < 0.25)
-    n = train.count()
-    stages = [StringIndexer(inputCols=CODED, outputCols=[f"{c}_i" for c in CODED], handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}_i" for c in CODED], outputCols=[f"{c}_v" for c in CODED], handleInvalid="keep"),
-              VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CODED], outputCol="raw"),
-              StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True)]
-    width = len(Pipeline(stages=stages).fit(train).transform(train.limit(1)).first()["scaled"])
-    stages += [RandomFourierFeatures(inputCol="scaled", outputCol="lifted", gamma=1.0 / width, components=256, seed=seed,
-                                     numFeatures=width),
-               LinearSVC(featuresCol="lifted", regParam=1.0 / max(n, 1), standardization=False, maxIter=100)]
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(test).select("contact_id", F.col("label").cast("int").alias("actual"),
-                                        F.col("prediction").cast("int").alias("predicted"))
-
-
-def credit_default_model(spark: SparkSession, root: str) -> DataFrame:
-    """The default-style classifier on campaign calls (coded categories and a yes/no outcome)."""
-    return default_classifier(spark, _raw(spark, root))

@@ -73,6 +73,17 @@ SCHEMAS: dict[str, str] = {
         "PassengerId bigint, Survived int, Pclass int, Name string, Sex string, Age double, "
         "SibSp int, Parch int, Ticket string, Fare double, Cabin string, Embarked string"
     ),
+    "heart_patients": (
+        "patient_id bigint, Age int, Sex string, ChestPainType string, RestingBP int, Cholesterol int, "
+        "FastingBS int, RestingECG string, MaxHR int, ExerciseAngina string, Oldpeak double, "
+        "ST_Slope string, HeartDisease int"
+    ),
+    "credit_accounts": (
+        "ID bigint, LIMIT_BAL int, SEX int, EDUCATION int, MARRIAGE int, AGE int, PAY_0 int, PAY_2 int, "
+        "PAY_3 int, PAY_4 int, PAY_5 int, PAY_6 int, BILL_AMT1 int, BILL_AMT2 int, BILL_AMT3 int, "
+        "BILL_AMT4 int, BILL_AMT5 int, BILL_AMT6 int, PAY_AMT1 int, PAY_AMT2 int, PAY_AMT3 int, "
+        "PAY_AMT4 int, PAY_AMT5 int, PAY_AMT6 int, default_payment_next_month int"
+    ),
 }
 
 

@@ -1,7 +1,10 @@
+import json
+
 from pyspark.sql import functions as F
 
 from strata.ml.bagging import poisson_count
-from strata.plans import banknotes, campaign
+from strata.plans import credit, heart
+from strata.sources.tables import read_table
 
 
 def test_poisson_counts_have_the_right_mean(spark):
@@ -11,8 +14,22 @@ def test_poisson_counts_have_the_right_mean(spark):
 
 
 def test_risk_study_and_default_classifier(spark, sf01):
-    rows = {r["model"]: r for r in banknotes.heart_risk_model(spark, sf01).collect()}
+    rows = {r["model"]: r for r in heart.heart_risk_model(spark, sf01).collect()}
     assert set(rows) == {"forest_full", "forest_pca", "bagged_trees"}
     assert all(0.5 < r["accuracy"] <= 1 for r in rows.values())
-    verdicts = campaign.credit_default_model(spark, sf01).collect()
+    assert json.loads(rows["forest_full"]["settings"]) == {"features": 13}
+    verdicts = credit.credit_default_model(spark, sf01).collect()
     assert verdicts and {r["predicted"] for r in verdicts} <= {0, 1}
+    accounts = {r["ID"]: r for r in read_table(spark, sf01, "credit_accounts").collect()}
+    assert all(accounts[r["ID"]]["default_payment_next_month"] == r["actual"] for r in verdicts)
+    assert all(accounts[r["ID"]]["EDUCATION"] and accounts[r["ID"]]["MARRIAGE"] for r in verdicts)
+
+
+def test_heart_texts_become_numbers(spark):
+    """Made-up patients."""
+    rows = [("M", "ASY", "LVH", "Y", "Up"), ("F", "NAP", "Normal", "N", "Down"), (None, "TA", "?", None, "Flat")]
+    patients = spark.createDataFrame(rows, "Sex string, ChestPainType string, RestingECG string, ExerciseAngina string, ST_Slope string")
+    names = ["Sex_M", "ChestPainType_ATA", "ChestPainType_NAP", "ChestPainType_TA", "RestingECG", "ExerciseAngina", "ST_Slope"]
+    assert [tuple(r) for r in heart.encoded(patients).select(names).collect()] == [
+        (1, 0, 0, 0, 2, 1, 0), (0, 0, 1, 0, 0, 0, 2), (0, 0, 0, 1, None, None, 1)
+    ]
