@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.llm.batches import TextFunction, each, with_text_columns
 from strata.sources.tables import read_table
 
-SAMPLE_DOCUMENTS = 200  # labelled documents per language that a dictionary is made from
+SAMPLE_DOCUMENTS = 200  # different labelled texts drawn per language; its dictionary takes as many as fit
 SAMPLE_CHARS = 1_000  # taken from the start of each
 DICTIONARY_BYTES = 32_000
 CONTEXT_BYTES = 1_000  # sample text that a short text is compressed together with
@@ -74,14 +74,15 @@ class LanguageModel:
 
 def train(labelled: DataFrame) -> LanguageModel:
     """Make a dictionary for each ``lang`` from a bounded sample of ``text``; rows with a null are left out."""
-    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).distinct()
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     texts: dict[str, list[str]] = {}
-    for row in rows.withColumn("_drawn", drawn).filter(F.col("_drawn") <= SAMPLE_DOCUMENTS).collect():
+    sample = rows.withColumn("_drawn", drawn).filter(F.col("_drawn") <= SAMPLE_DOCUMENTS).collect()
+    for row in sorted(sample, key=lambda row: row["_drawn"]):
         texts.setdefault(row["lang"], []).append(row["text"])
     samples = {}
     for language in sorted(texts):
-        data = " ".join(sorted({plain_words(t) for t in texts[language]})).encode("utf-8", "replace")
+        data = " ".join(dict.fromkeys(plain_words(t) for t in texts[language])).encode("utf-8", "replace")
         context = min(CONTEXT_BYTES, len(data) // 10)
         samples[language] = (data[context : context + DICTIONARY_BYTES], data[:context])
     return LanguageModel(samples)

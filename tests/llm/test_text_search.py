@@ -55,6 +55,14 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     assert nothing.classifier()("some words") == ("und", 0.0, True)
 
 
+def test_copies_do_not_fill_a_language_sample(spark):
+    """Every text is copied more often than a sample has texts."""
+    texts = [prose(i, 60) for i in range(5)]
+    rows = [(text, "en") for text in texts for _ in range(language.SAMPLE_DOCUMENTS)]
+    sample = b"".join(language.train(spark.createDataFrame(rows, "text string, lang string")).samples["en"]).decode()
+    assert all(language.plain_words(text)[-100:] in sample for text in texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(2)
     real, agreed = [], []
