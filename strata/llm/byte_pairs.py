@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding over a whole corpus.
 
-Texts repeat few words very often.  Every text is split into words, and a chunk of
-texts keeps each different word once, with the places where it stands as numbers.
-The different words of all chunks are then encoded, each once for the whole corpus,
-and their token ids are joined back and put in place.  Decoding looks every id up in
-the table of token bytes.
+Texts repeat the same words very often.  Every text is split into words, and a chunk
+of texts keeps each different word once, with the places where it stands as numbers.
+Words of all chunks are shuffled by their hash, so each different word is encoded
+once for the whole corpus; the token ids are then joined back to the chunks and put
+in place.  Chunks are stored in buckets, so they need no shuffle for that join.
+Decoding looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -25,14 +29,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from strata.llm.storage import stored
+from strata.llm.storage import stored_in_buckets
 from strata.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split into words: the pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 4_000_000
-
+WORDS_HELD = 1_000_000  # encoded words that a task remembers at once
+
+WORDS = ArrayType(StructType([StructField("group", IntegerType()), StructField("words", ArrayType(StringType()))]))
+CHUNK = StructType(
+    [StructField("chunk", LongType()), StructField("places", BinaryType()), StructField("order", BinaryType()), StructField("words", WORDS)]
+)
+WORD_IDS = StructType(
+    [StructField("chunk", LongType()), StructField("group", IntegerType()), StructField("sizes", BinaryType()), StructField("ids", BinaryType())]
+)
 Ranks = dict[bytes, int]
 
 
@@ -42,13 +54,18 @@ def read_ranks(path: str) -> Ranks:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _width(ranks: Ranks) -> str:
+    """The narrowest numbers that hold every id."""
+    return "<u2" if max(ranks.values(), default=0) <= 0xFFFF else "<u4"
+
+
 def default_ranks() -> Ranks:
     """The vocabulary for many languages in the folder that TOKENIZER_DIR names."""
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
 @cache
-def _stand_ins() -> tuple[regex.Pattern, dict[int, str]]:
+def _stand_ins() -> dict[int, str]:
     """Characters that the tokenizer library and ``regex`` class differently, being built on other Unicode versions.
 
     Each is mapped to a character that ``regex`` classes as the library does the original.
@@ -62,15 +79,16 @@ def _stand_ins() -> tuple[regex.Pattern, dict[int, str]]:
         ours = set(regex.findall(kind, every))
         changed |= {ord(c): "" for c in ours - theirs if ord(c) not in changed}
         changed |= {ord(c): member for c in theirs - ours}
-    return regex.compile("[" + "".join(map(regex.escape, map(chr, changed))) + "]" if changed else r"(?!)"), changed
+    return changed
 
 
 def splitter() -> Callable[[str], list[str]]:
     """A function from a text to its words, in order and without gaps."""
-    words, (odd, changed) = regex.compile(PATTERN), _stand_ins()
+    words, changed = regex.compile(PATTERN), _stand_ins()
+    odd = frozenset(map(chr, changed))
 
     def split(text: str) -> list[str]:
-        if text.isascii() or not odd.search(text):
+        if text.isascii() or odd.isdisjoint(text):
             return words.findall(text)
         return [text[m.start() : m.end()] for m in words.finditer(text.translate(changed))]
 
@@ -78,35 +96,69 @@ def splitter() -> Callable[[str], list[str]]:
 
 
 class _Numbers(dict[str, int]):
-    """Consecutive numbers for words; ``new`` lists the words numbered since it was last emptied."""
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
+    """Consecutive numbers for words, in the order in which they are first asked for."""
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
-        self.new.append(word)
         return number
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbers of words; each row also lists the words that its chunk had not seen before."""
-    split, task = splitter(), TaskContext.get().partitionId() << 32
-    numbers, chunk, chars = _Numbers(), task, 0
-    for batch in batches:
-        new, places, chunks, firsts = [], [], [], []
-        for value in batch.column("text"):
-            text = value.as_py() or ""
-            if chars and chars + len(text) > CHUNK_CHARS:
-                numbers, chunk, chars = _Numbers(), chunk + 1, 0
-            chars += len(text)
-            chunks.append(chunk)
-            firsts.append(len(numbers))
-            places.append(np.array([numbers[word] for word in split(text)], "<u4").tobytes())
-            new.append(numbers.new)
-            numbers.new = []
-        added = [pa.array(chunks, pa.int64()), pa.array(firsts, pa.int32()), pa.array(new, pa.list_(pa.string())), pa.array(places, pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), *added], ["row", "chunk", "first", "words", "places"])
+def _dealt(numbers: _Numbers, groups: int) -> tuple[list[dict[str, Any]], bytes]:
+    """The words of a chunk by group, and their numbers in the same order."""
+    dealt: dict[int, list[str]] = {}
+    for word in numbers:
+        dealt.setdefault(zlib.crc32(word.encode()) % groups, []).append(word)
+    listed = [{"group": group, "words": dealt[group]} for group in sorted(dealt)]
+    return listed, np.array([numbers[word] for part in listed for word in part["words"]], "<u4").tobytes()
+
+
+def _chunks(groups: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn texts into numbers of words; a row of its own, without a text, lists the words of each chunk."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = splitter()
+        numbers, chunk, chars = _Numbers(), TaskContext.get().partitionId() << 32, 0
+
+        def dictionary() -> pa.RecordBatch:
+            words, order = _dealt(numbers, groups)
+            return pa.RecordBatch.from_pylist([{"chunk": chunk, "order": order, "words": words}], schema)
+
+        for batch in batches:
+            chunks, places = [], []
+            for value in batch.column("text"):
+                text = value.as_py() or ""
+                if chars and chars + len(text) > CHUNK_CHARS:
+                    yield dictionary()
+                    numbers, chunk, chars = _Numbers(), chunk + 1, 0
+                chars += len(text)
+                chunks.append(chunk)
+                places.append(np.array([numbers[word] for word in split(text)], "<u4").tobytes())
+            none = [pa.nulls(len(chunks), schema.field(c).type) for c in ("order", "words")]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(chunks), pa.array(places, pa.binary()), *none], schema=schema)
+        yield dictionary()
+
+    return run
+
+
+def _group_encoder(ranks: Ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Encode the words of groups that several chunks share, each different word once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Words are split already, so each is one piece, whatever it holds.
+        one = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        width = _width(ranks)
+        known: dict[str, list[int]] = {}
+        for batch in batches:
+            sizes, ids = [], []
+            for words in batch.column("words").to_pylist():
+                if len(known) > WORDS_HELD:
+                    known = {}
+                found = [known.get(word) or known.setdefault(word, one.encode_ordinary(word)) for word in words]
+                sizes.append(np.array([len(f) for f in found], "<u4").tobytes())
+                ids.append(np.array([i for f in found for i in f], width).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("group"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], list(WORD_IDS.names))
+
+    return run
 
 
 def _bounds(sizes: np.ndarray | list[int]) -> np.ndarray:
@@ -130,35 +182,30 @@ def encoded(df: DataFrame, ranks: Ranks, text_column: str = "text", name: str =
     """
     others = [c for c in df.columns if c not in (text_column, name)]
     packed = df.select(F.struct(F.lit(True).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(others)]).alias("row"), F.col(text_column).alias("text"))
-    row = packed.schema["row"]
-    split = StructType(
-        [row, StructField("chunk", LongType()), StructField("first", IntegerType()), StructField("words", ArrayType(StringType())), StructField("places", BinaryType())]
-    )
-    texts = stored(packed.mapInArrow(_chunks, split), "tokens")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Words are split already, so each is one piece, whatever it holds.
-        one = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        for batch in batches:
-            ids = [one.encode_ordinary(word) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+    groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = StructField("row", packed.schema["row"].dataType)
+    split = StructType([row, *CHUNK.fields])
+    texts = stored_in_buckets(packed.mapInArrow(_chunks(groups, to_arrow_schema(split)), split), "tokens", "chunk", groups)
 
-    seen = texts.select("chunk", "first", F.posexplode("words").alias("at", "word"))
-    seen = seen.select("chunk", (F.col("first") + F.col("at")).alias("number"), "word")
-    words = seen.select("word").distinct().mapInArrow(encode, "word string, ids array<int>")
-    known = seen.join(words, "word").select(F.col("chunk").alias("of_chunk"), "number", "ids")
+    words = texts.filter("words IS NOT NULL").select("chunk", F.inline("words"))
+    ids = words.repartition(groups, "group").mapInArrow(_group_encoder(ranks), WORD_IDS).withColumnRenamed("chunk", "of_chunk")
     result = StructType([row, StructField("ids", ArrayType(IntegerType()))])
-    fields = to_arrow_schema(result)
+    fields, width = to_arrow_schema(result), _width(ranks)
 
     def place(texts: pa.Table, known: pa.Table) -> pa.Table:
-        column = known.sort_by("number").column("ids").combine_chunks()
+        known = known.sort_by("group")
+        by_group = np.frombuffer(b"".join(known.column("sizes").to_pylist()), "<u4").astype(np.int64)
+        every = np.frombuffer(b"".join(known.column("ids").to_pylist()), width)
+        order = np.frombuffer(b"".join(texts.column("order").drop_null().to_pylist()), "<u4")
+        at = np.empty(len(order), np.int64)
+        at[order] = np.arange(len(order))
+        texts = texts.filter(pc.is_valid(texts.column("places")))
         places = [np.frombuffer(p, "<u4") for p in texts.column("places").to_pylist()]
-        ids, sizes = gathered(column.flatten().to_numpy(), _bounds(column.value_lengths().to_numpy()), np.concatenate(places))
-        ends = _bounds(sizes)[_bounds([len(p) for p in places])]
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        ids, sizes = gathered(every, _bounds(by_group), at[np.concatenate([*places, np.array([], "<u4")])])
+        lists = pa.ListArray.from_arrays(pa.array(_bounds(sizes)[_bounds([len(p) for p in places])], pa.int32()), pa.array(ids, pa.int32()))
         return pa.Table.from_arrays([texts.column("row"), lists], schema=fields)
 
-    placed = texts.select("row", "chunk", "places").groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(place, result)
+    placed = texts.select("row", "chunk", "places", "order").groupBy("chunk").cogroup(ids.groupBy("of_chunk")).applyInArrow(place, result)
     return placed.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(others)], F.col("ids").alias(name))
 
 
