@@ -86,8 +86,9 @@ def winsorize(df: DataFrame, cols: Iterable[str], lower: float = 0.15, upper: fl
 def trim_upper_sigma(df: DataFrame, cols: Iterable[str], k: float = 3.0) -> DataFrame:
     """Keep rows with x <= mean + k * sample deviation, one column after another.
 
-    Each column's limit is computed on the rows left by the previous columns.
-    Rows with NULL in a column are dropped by its filter, as a comparison mask would.
+    Each column's limit is computed on the rows left by the previous columns.  Only
+    rows that are certainly above it are dropped: a NULL stays, and so does every row
+    where a single value has no deviation.
     """
     out = df
     for c in cols:
@@ -95,7 +96,7 @@ def trim_upper_sigma(df: DataFrame, cols: Iterable[str], k: float = 3.0) -> Data
         limit = stats.select("m").scalar() + k * stats.select("s").scalar()
         from strata.session import materialize
 
-        out = materialize(out.filter(F.col(c) <= limit))
+        out = materialize(out.filter(~F.coalesce(F.col(c) > limit, F.lit(False))))
     return out
 
 

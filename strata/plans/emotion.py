@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.ml.classification import averages, class_report, normalized_sigmoids
+from strata.operators.oversampling import balanced
 from strata.operators.sampling import stratified_split
-from strata.plans.messages import EMOTIONS, STOP_WORDS, VOCABULARY_SIZE
-from strata.session import materialize, model_dir, path_exists
+from strata.plans.messages import EMOTIONS, STOP_WORDS, VOCABULARY_SIZE, clean_text, tfidf
+from strata.session import materialize, model_dir, path_exists, run_dir
 from strata.sources.tables import read_table
 
 C = 3.5
@@ -135,6 +136,24 @@ def score_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
     ).select("msg_id", "z.emotion", "z.probability", (F.col("i") + 1 == F.col("_best")).alias("is_top"))
 
 
+def balanced_training_rows(messages: DataFrame, target: str, k: int = 3, seed: int = 21) -> DataFrame:
+    """Write the TF-IDF vectors of training posts with synthetic rows for rare emotions; count both by emotion.
+
+    Labels count as they are written, so other spellings are emotions of their own.
+    """
+    posts = messages.filter((F.col("channel") == "post") & F.col("emotion").isNotNull()).select("msg_id", "text", "emotion")
+    split = stratified_split(posts, "msg_id", "emotion", 0.3, seed).filter(F.col("split") == "train")
+    train = materialize(split.join(clean_text(split), "msg_id"))
+    weights = tfidf(train, "clean_text").groupBy("msg_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vector"))
+    rows = train.join(weights, "msg_id", "left").select(
+        F.col("msg_id").alias("id"), F.col("emotion").alias("class"), F.coalesce("vector", F.create_map().cast("map<string,double>")).alias("vector")
+    )
+    balanced(materialize(rows), k, seed=seed).write.mode("overwrite").parquet(f"{target}/vectors")
+    return messages.sparkSession.read.parquet(f"{target}/vectors").groupBy(F.col("class").alias("emotion")).agg(
+        F.count_if(~F.col("synthetic")).alias("original"), F.count_if("synthetic").alias("synthetic"), F.count(F.lit(1)).alias("total")
+    )
+
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "messages")
 
@@ -152,3 +171,7 @@ def emotion_scoring(spark: SparkSession, root: str) -> DataFrame:
     model = PipelineModel.load(f"{target}/pipeline")
     posts = messages.filter(F.col("channel") == "post").select("msg_id", "text")
     return score_posts(model, posts)
+
+
+def emotion_smote(spark: SparkSession, root: str) -> DataFrame:
+    return balanced_training_rows(_messages(spark, root), run_dir(spark, "emotion_smote"))

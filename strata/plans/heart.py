@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import seeded_uniform
+from strata.ml import support_regression
 from strata.ml.bagging import fit_bagging, vote
+from strata.ml.selection import exact_holdout, r2_score
 from strata.operators.cleaning import trim_upper_sigma
-from strata.session import materialize
+from strata.session import materialize, run_dir
 from strata.sources.tables import read_table
 
 TRIMMED = ["Cholesterol", "Oldpeak", "RestingBP"]
@@ -29,6 +31,12 @@ FEATURES = [
     *[f"{c}_{v}" for c, values in FLAGS.items() for v in values],
 ]
 
+PREPARED = [
+    "patient_id", "Age", "Sex_M", "ChestPainType_ATA", "ChestPainType_NAP", "ChestPainType_TA", "RestingBP", "Cholesterol",
+    "FastingBS", "RestingECG", "MaxHR", "ExerciseAngina", "Oldpeak", "ST_Slope", "HeartDisease",
+]
+MEASUREMENTS = ["Age", "RestingBP", "Cholesterol", "Oldpeak"]
+
 
 def encoded(patients: DataFrame) -> DataFrame:
     """Replace the text columns by numbers."""
@@ -74,5 +82,32 @@ def risk_study(spark: SparkSession, patients: DataFrame, seed: int = 9, test_fra
     return spark.createDataFrame(rows, "model string, accuracy double, settings string")
 
 
+def predicted_rates(patients: DataFrame, target: str, seed: int = 9) -> DataFrame:
+    """Predict the maximum heart rate of a third of the patients from four measurements of the others.
+
+    R² over the predicted patients is written to ``target``, with the fit's total and its lower bound.
+    """
+    train, test = exact_holdout(patients, "patient_id", 0.33, seed)
+    fit = support_regression.fit(train, MEASUREMENTS, "MaxHR", cost=10_000, margin=0.001)
+    prediction = fit.prediction() if fit else F.lit(None).cast("double")
+    scored = materialize(test.select("patient_id", "MaxHR", prediction.alias("prediction")))
+    report = [(r2_score(scored, "MaxHR"), fit and fit.total, fit and fit.bound)]
+    patients.sparkSession.createDataFrame(report, "r2 double, total double, bound double").write.mode("overwrite").json(target)
+    return scored
+
+
+def prepared(patients: DataFrame) -> DataFrame:
+    """Patients without upper outliers, with numbers for texts."""
+    return encoded(trim_upper_sigma(patients, TRIMMED, 3.0)).select(*PREPARED)
+
+
+def heart_prepare(spark: SparkSession, root: str) -> DataFrame:
+    return prepared(read_table(spark, root, "heart_patients"))
+
+
+def heart_rate_regression(spark: SparkSession, root: str) -> DataFrame:
+    return predicted_rates(read_table(spark, root, "heart_patients"), run_dir(spark, "heart_rate_regression"))
+
+
 def heart_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return risk_study(spark, read_table(spark, root, "heart_patients"))

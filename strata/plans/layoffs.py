@@ -68,6 +68,21 @@ def fill_industry(df: DataFrame) -> DataFrame:
     return joined.withColumn("industry", F.coalesce("industry", "_donor")).drop("_ck", "_donor")
 
 
+def filled_industries(raw: DataFrame, target: str) -> DataFrame:
+    """The rows whose missing industry another row of the same company can give, with that industry.
+
+    The donor table, with one industry for each company, is written to ``target``.
+    Companies compare without outer spaces, case and accents.
+    """
+    industry = canonicalize_prefix(F.when(F.col("industry") != "", F.col("industry")), "crypto", "Crypto")
+    rows = raw.withColumns({"industry": industry, "_company": F.collate(F.trim("company"), COLLATION)})
+    donors = rows.filter("industry IS NOT NULL").groupBy("_company").agg(F.min("industry").alias("industry"))
+    donors.select(F.collate("_company", "UTF8_BINARY").alias("company"), "industry").write.mode("overwrite").parquet(target)
+    stored = raw.sparkSession.read.parquet(target).select(F.collate("company", COLLATION).alias("_company"), F.col("industry").alias("_donor"))
+    changed = rows.filter("industry IS NULL").join(stored, "_company").withColumn("industry", F.col("_donor"))
+    return changed.select(*COLUMNS)
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """The full cleaning sequence; rows missing both layoff measures are dropped last."""
     out = fill_industry(standardize(deduplicate(raw)))
@@ -141,6 +156,10 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean(_raw(spark, root))
 
 
+def layoffs_update_from_join(spark: SparkSession, root: str) -> DataFrame:
+    return filled_industries(read_table(spark, root, "layoffs"), f"{run_dir(spark, 'layoffs_update_from_join')}/donors")
+
+
 def layoffs_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned layoff records written to a fresh folder."""
     return write_clean(spark, root, run_dir(spark, "layoffs_clean"))
@@ -281,3 +300,11 @@ SELECT company, location, industry, total_laid_off, percentage_laid_off, date, s
        funds_raised_millions, COUNT(*) - 1 AS extra_copies
 FROM layoffs GROUP BY ALL HAVING COUNT(*) > 1
 """
+
+LAYOFFS_UPDATE_FROM_JOIN_SQL = """
+WITH r AS (SELECT * REPLACE (CASE WHEN industry ILIKE 'crypto%' THEN 'Crypto' WHEN industry <> '' THEN industry END AS industry),
+                  lower(strip_accents(trim(company, ' '))) AS k FROM layoffs),
+     d AS (SELECT k, MIN(industry) AS donor FROM r WHERE industry IS NOT NULL GROUP BY k)
+SELECT company, location, donor AS industry, total_laid_off, percentage_laid_off, date, stage, country, funds_raised_millions
+FROM r JOIN d USING (k) WHERE industry IS NULL
+"""

@@ -18,8 +18,11 @@ from strata.functions.numbers import round_to_decimal
 from strata.operators.cleaning import split_by_required
 from strata.operators.positions import running_sum, with_position, with_rank
 from strata.operators import profiling
+from strata.operators.results import with_summary
 from strata.session import run_dir
+from strata.sources.streams import read_stream
 from strata.sources.tables import read_table
+from strata.streaming.totals import read_totals, start_totals
 
 # Columns that must be present for a transaction to count; age and unit price are not checked.
 REQUIRED = [
@@ -58,6 +61,18 @@ def on_date(txn: DataFrame, day: str | dt.date = "2022-11-05") -> DataFrame:
     return txn.filter(F.col("sale_date") == F.lit(day).cast("date"))
 
 
+def daily_sales(spark: SparkSession, arriving: DataFrame, target: str) -> DataFrame:
+    """Count the complete rows that have arrived into the totals of their day and category; return all totals.
+
+    Late rows count for the day of sale.  Progress is kept under ``target``, so a
+    later call takes up new arrivals only.
+    """
+    complete = arriving.dropna(subset=REQUIRED)
+    totals = [F.count(F.lit(1)).alias("orders"), F.sum("total_sale").alias("total_sale")]
+    start_totals(complete, ["sale_date", "category"], totals, target).awaitTermination()
+    return read_totals(spark, target, "sale_date date, category string, orders bigint, total_sale double")
+
+
 def category_month(txn: DataFrame, category: str = "Clothing", month: str = "2022-11", min_qty: int = 4) -> DataFrame:
     """Rows of one category and calendar month with a minimum quantity.
 
@@ -222,6 +237,16 @@ def retail_top_customers(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(_clean(spark, root))
 
 
+def retail_day_report(spark: SparkSession, root: str, date: str = "2022-11-05") -> DataFrame:
+    """Sales of one day, each beside the day's number of sales and their total, from one pass over the table."""
+    rows, day = with_summary(on_date(_clean(spark, root), date), run_dir(spark, "retail_day_report"), sales=F.count(F.lit(1)), total=F.sum("total_sale"))
+    return rows.withColumns({"day_sales": F.lit(day["sales"]).cast("long"), "day_total": F.lit(day["total"]).cast("double")})
+
+
+def retail_stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return daily_sales(spark, read_stream(spark, root, "retail_txn"), run_dir(spark, "retail_stream_daily_sales"))
+
+
 def retail_unique_customers(spark: SparkSession, root: str) -> DataFrame:
     return unique_customers(_clean(spark, root))
 
@@ -294,6 +319,14 @@ SELECT (SELECT COUNT(*) FROM {_C}) AS total_sales,
 
 RETAIL_ON_DATE_SQL = f"SELECT * FROM {_C} WHERE sale_date = DATE '2022-11-05'"
 
+RETAIL_DAY_REPORT_SQL = f"""
+SELECT *, COUNT(*) OVER () AS day_sales, SUM(total_sale) OVER () AS day_total FROM {_C} WHERE sale_date = DATE '2022-11-05'
+"""
+
+RETAIL_STREAM_DAILY_SALES_SQL = f"""
+SELECT sale_date, category, COUNT(*) AS orders, SUM(total_sale) AS total_sale FROM {_C} GROUP BY sale_date, category
+"""
+
 RETAIL_CATEGORY_MONTH_SQL = f"""
 SELECT * FROM {_C}
 WHERE category = 'Clothing' AND strftime(sale_date, '%Y-%m') = '2022-11' AND quantiy >= 4
