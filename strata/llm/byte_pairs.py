@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 4_000_000
 WORDS_HELD = 1_000_000  # encoded words that a task remembers at once
+BETWEEN = b"\xff"  # between words; UTF-8 never holds this byte
 
-WORDS = ArrayType(StructType([StructField("group", IntegerType()), StructField("words", ArrayType(StringType()))]))
+WORDS = ArrayType(StructType([StructField("group", IntegerType()), StructField("words", BinaryType())]))
 CHUNK = StructType(
     [StructField("chunk", LongType()), StructField("places", BinaryType()), StructField("order", BinaryType()), StructField("words", WORDS)]
 )
@@ -95,6 +97,16 @@ def splitter() -> Callable[[str], list[str]]:
     return split
 
 
+def by_byte(numbers: list[int]) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all the next ones and so on, which compresses well."""
+    return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """Undo :func:`by_byte`."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 class _Numbers(dict[str, int]):
     """Consecutive numbers for words, in the order in which they are first asked for."""
 
@@ -106,10 +118,11 @@ class _Numbers(dict[str, int]):
 def _dealt(numbers: _Numbers, groups: int) -> tuple[list[dict[str, Any]], bytes]:
     """The words of a chunk by group, and their numbers in the same order."""
     dealt: dict[int, list[str]] = {}
-    for word in numbers:
+    for word in sorted(numbers):  # neighbours that begin alike take less room
         dealt.setdefault(zlib.crc32(word.encode()) % groups, []).append(word)
-    listed = [{"group": group, "words": dealt[group]} for group in sorted(dealt)]
-    return listed, np.array([numbers[word] for part in listed for word in part["words"]], "<u4").tobytes()
+    pack = zstandard.ZstdCompressor().compress
+    listed = [{"group": group, "words": pack(BETWEEN.join(word.encode() for word in dealt[group]))} for group in sorted(dealt)]
+    return listed, by_byte([numbers[word] for group in sorted(dealt) for word in dealt[group]])
 
 
 def _chunks(groups: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -132,7 +145,7 @@ def _chunks(groups: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch
                     numbers, chunk, chars = _Numbers(), chunk + 1, 0
                 chars += len(text)
                 chunks.append(chunk)
-                places.append(np.array([numbers[word] for word in split(text)], "<u4").tobytes())
+                places.append(by_byte([numbers[word] for word in split(text)]))
             none = [pa.nulls(len(chunks), schema.field(c).type) for c in ("order", "words")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(chunks), pa.array(places, pa.binary()), *none], schema=schema)
         yield dictionary()
@@ -147,15 +160,16 @@ def _group_encoder(ranks: Ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         # Words are split already, so each is one piece, whatever it holds.
         one = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         width = _width(ranks)
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
+        pack, unpack = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             sizes, ids = [], []
             for words in batch.column("words").to_pylist():
                 if len(known) > WORDS_HELD:
                     known = {}
-                found = [known.get(word) or known.setdefault(word, one.encode_ordinary(word)) for word in words]
-                sizes.append(np.array([len(f) for f in found], "<u4").tobytes())
-                ids.append(np.array([i for f in found for i in f], width).tobytes())
+                found = [known.get(word) or known.setdefault(word, one.encode_ordinary(word.decode())) for word in unpack(words).split(BETWEEN)]
+                sizes.append(pack(by_byte([len(f) for f in found])))
+                ids.append(pack(np.array([i for f in found for i in f], width).tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("group"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], list(WORD_IDS.names))
 
     return run
@@ -193,14 +207,14 @@ def encoded(df: DataFrame, ranks: Ranks, text_column: str = "text", name: str =
     fields, width = to_arrow_schema(result), _width(ranks)
 
     def place(texts: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("group")
-        by_group = np.frombuffer(b"".join(known.column("sizes").to_pylist()), "<u4").astype(np.int64)
-        every = np.frombuffer(b"".join(known.column("ids").to_pylist()), width)
-        order = np.frombuffer(b"".join(texts.column("order").drop_null().to_pylist()), "<u4")
+        known, unpack = known.sort_by("group"), zstandard.ZstdDecompressor().decompress
+        by_group = np.concatenate([np.array([], "<u4"), *(from_bytes(unpack(part)) for part in known.column("sizes").to_pylist())])
+        every = np.frombuffer(b"".join(map(unpack, known.column("ids").to_pylist())), width)
+        order = from_bytes(b"".join(texts.column("order").drop_null().to_pylist()))
         at = np.empty(len(order), np.int64)
         at[order] = np.arange(len(order))
         texts = texts.filter(pc.is_valid(texts.column("places")))
-        places = [np.frombuffer(p, "<u4") for p in texts.column("places").to_pylist()]
+        places = [from_bytes(p) for p in texts.column("places").to_pylist()]
         ids, sizes = gathered(every, _bounds(by_group), at[np.concatenate([*places, np.array([], "<u4")])])
         lists = pa.ListArray.from_arrays(pa.array(_bounds(sizes)[_bounds([len(p) for p in places])], pa.int32()), pa.array(ids, pa.int32()))
         return pa.Table.from_arrays([texts.column("row"), lists], schema=fields)
