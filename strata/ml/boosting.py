@@ -9,11 +9,12 @@ so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,14 @@ class BoostedStumps:
             best_score = F.greatest(best_score, v)
         return df.withColumn(name, best)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedStumps:
+        parts = json.loads(spark.read.text(path, wholetext=True).first()[0])
+        return cls(parts["classes"], [Stump(**stump) for stump in parts["stumps"]])
+
 
 def candidate_thresholds(df: DataFrame, features: Sequence[str], bins: int = 32) -> dict[str, list[float]]:
     """Split points per feature: approximate quantiles, deduplicated (one pass over the data)."""

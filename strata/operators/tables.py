@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -74,6 +74,13 @@ def change_type(df: DataFrame, name: str, dtype: str, max_length: int | None = N
     return df.withColumn(name, col)
 
 
+def replaced_table(spark: SparkSession, name: str, columns: str, path: str) -> str:
+    """``CREATE TABLE`` with declared columns and its files at ``path``, in place of an earlier one of that name."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    return name
+
+
 def truncate(df: DataFrame) -> DataFrame:
     """``TRUNCATE``: no rows, same schema."""
     return df.limit(0)
