@@ -19,3 +19,12 @@ def set_apart(df: DataFrame, used: list[str], operator: Callable[[DataFrame], Da
     added = [c for c in out.columns if c not in used and c not in names.values()]
     old = [F.col(names.get(c, c)).alias(c) for c in df.columns if c not in added]
     return out.select(*old, *added)
+
+
+def rows_kept(df: DataFrame, used: list[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``df`` that ``operator`` returns, with their own columns only.
+
+    It sees only the ``used`` columns under their names, so it can't replace others.
+    """
+    names = {c: f"_passed_{i}" for i, c in enumerate(df.columns) if c not in used}
+    return operator(df.withColumnsRenamed(names)).select(*[F.col(names.get(c, c)).alias(c) for c in df.columns])

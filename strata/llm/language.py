@@ -9,7 +9,9 @@ rejected.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
+from functools import cache
 
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,19 +23,23 @@ from strata.sources.tables import read_table
 SAMPLE_DOCUMENTS = 200  # different labelled texts drawn per language; its dictionary takes as many as fit
 SAMPLE_CHARS = 1_000  # taken from the start of each
 DICTIONARY_BYTES = 32_000
-CONTEXT_BYTES = 1_000  # sample text that a short text is compressed together with
-SHORT_BYTES = 400
+CONTEXT_BYTES = 1_000  # sample text that every piece is compressed together with
 PIECE_BYTES = 4_000
 LEVEL = 6
-MIN_MARGIN = 1  # bytes between the two best totals below which a document is rejected
+MIN_MARGIN = 0.05  # lead over the second-best language, as a share of the best total, below which a document is rejected
 UNKNOWN = "und"
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+@cache
+def _not_letters() -> re.Pattern[str]:
+    """Runs of anything but letters; number signs such as fractions are word characters to ``re``."""
+    signs = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()]
+    return re.compile(rf"[\W\d_{''.join(signs)}]+")
 
 
 def plain_words(text: str) -> str:
     """Lower-cased words with everything but letters turned into single spaces."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return _not_letters().sub(" ", text.lower()).strip()
 
 
 @dataclass(frozen=True)
@@ -59,15 +65,13 @@ class LanguageModel:
             data = words.encode("utf-8", "replace")
             sizes = {}
             for language, (coder, context, alone) in coders.items():
-                if len(data) < SHORT_BYTES:
-                    sizes[language] = len(coder.compress(context + b" " + data)) - alone
-                else:
-                    sizes[language] = sum(len(coder.compress(data[i : i + PIECE_BYTES])) for i in range(0, len(data), PIECE_BYTES))
+                pieces = (data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES))
+                sizes[language] = sum(len(coder.compress(context + b" " + piece)) - alone for piece in pieces)
             best = min(sizes, key=lambda language: (sizes[language], language))
             others = [size for language, size in sizes.items() if language != best]
-            margin = min(others) - sizes[best] if others else MIN_MARGIN
+            lead = (min(others) - sizes[best]) / max(sizes[best], 1) if others else 1.0
             score = 1 / (1 + sum(2.0 ** -min(size - sizes[best], 1000) for size in others))
-            return best, score, margin < MIN_MARGIN
+            return best, score, lead < MIN_MARGIN
 
         return classify
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.columns import set_apart
+from strata.llm.columns import rows_kept, set_apart
 from strata.llm.decontamination import word_bytes
 from strata.llm.graph import components
 from strata.llm.storage import stored
@@ -263,9 +263,12 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     Rows that share an id but not a text are all kept if that id is their group's
     smallest.  A row with a null id is kept only if no row of its group has one.
     """
-    named = grouped(docs).withColumn("_key", F.coalesce(_text_key(F.col("text")), F.lit(0)))
-    single = named.filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return single.dropDuplicates(["doc_id", "_key"]).select(docs.columns)
+
+    def single(apart: DataFrame) -> DataFrame:
+        named = grouped(apart).withColumn("_key", F.coalesce(_text_key(F.col("text")), F.lit(0)))
+        return named.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).dropDuplicates(["doc_id", "_key"])
+
+    return rows_kept(docs, ["doc_id", "text"], single)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,6 @@ SITE_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-DEPTH = 4  # path segments with a branch of their own; deeper ones share their parent's template
 MIN_PAGES = 5  # pages that a segment needs to keep its name
 CLEAR_Z = 1.96  # standard errors between the block rates of branches that stay apart
 ALL_BLOCKED = "*!"  # wildcard of branches whose labels are all blocked
@@ -70,8 +69,13 @@ def with_templates(pages: DataFrame) -> DataFrame:
     """Add ``template`` to rows with ``host``, ``path`` and ``blocked`` (1, 0 or null if unlabelled)."""
     counts = [F.count("*").alias("_n"), F.count("blocked").alias("_known"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("_bad")]
     rows = pages.withColumns({"_parts": F.split(F.substr(F.col("path"), F.lit(2)), "/"), "template": F.lit("")})
-    for level in range(DEPTH):
+    level = 0
+    while True:
         rows = materialize(rows.withColumn("_part", F.get("_parts", F.lit(level))))
+        going_on = rows.filter("_part IS NOT NULL").groupBy("host", "template").count()
+        if going_on.filter(F.col("count") >= MIN_PAGES).isEmpty():
+            break  # no branch from here on can keep its name
+        level += 1
         branches = rows.filter("_part IS NOT NULL").groupBy("host", "template", "_part").agg(*counts)
         parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"{c}_all") for c in ("_n", "_known", "_bad")])
         both = _joined(branches, parents, ["host", "template"])
@@ -88,7 +92,8 @@ def with_templates(pages: DataFrame) -> DataFrame:
             "template",
             F.when(F.col("_part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("_step", F.lit("*")))),
         ).drop("_step")
-    return rows.drop("_part", "_parts")
+    left = F.greatest(F.size("_parts") - level, F.lit(0))
+    return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), left))).drop("_part", "_parts")
 
 
 def judged(pages: DataFrame, rules: Sequence[tuple[str, str]] = SITE_RULES) -> DataFrame:
