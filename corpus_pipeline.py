@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language, mixing, near_duplicates, sharding
+from strata.llm.columns import rows_kept
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told from their text."""
-    return language.identified(docs, language.train(docs)).filter("NOT rejected").select(docs.columns)
+    model = language.train(docs)
+    return rows_kept(docs, ["text"], lambda apart: language.identified(apart, model).filter("NOT rejected"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +29,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no ten consecutive words of a benchmark item."""
-    found = decontamination.searched(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.filter(F.size("hits") == 0).select(docs.columns)
+    items = read_table(spark, sf_dir, "benchmark")
+    return rows_kept(docs, ["text"], lambda apart: decontamination.searched(apart, items).filter(F.size("hits") == 0))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
