@@ -30,16 +30,21 @@ MIN_MARGIN = 0.05  # lead over the second-best language, as a share of the best
 UNKNOWN = "und"
 
 
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+
 @cache
-def _not_letters() -> re.Pattern[str]:
-    """Runs of anything but letters; number signs such as fractions are word characters to ``re``."""
-    signs = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()]
-    return re.compile(rf"[\W\d_{''.join(signs)}]+")
+def _number_signs() -> frozenset[str]:
+    """Fractions and other number signs, which are word characters to ``re``."""
+    return frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 
 
 def plain_words(text: str) -> str:
     """Lower-cased words with everything but letters turned into single spaces."""
-    return _not_letters().sub(" ", text.lower()).strip()
+    text = text.lower()
+    if not text.isascii() and not _number_signs().isdisjoint(text):
+        text = "".join(" " if c in _number_signs() else c for c in text)
+    return _NOT_LETTERS.sub(" ", text).strip()
 
 
 @dataclass(frozen=True)
