@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 5  # a pair at the threshold shares no band once in 150,000 times
 SLICE_WORDS = 200_000  # words of a long text that are hashed at once
 BATCH_SHINGLES = 200_000  # shingles whose processes run side by side
-LEADERS = 8  # members of a divided bucket that are compared first; each further step takes as many times more
+CELLS = 1 << 20  # cells that count in how many texts a shingle occurs; they bound what each task is sent
 
 _COMPONENTS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -164,6 +164,40 @@ def _verified_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def _occurrences(found: Bag) -> np.ndarray:
+    """One hash for each occurrence of a shingle, so that equal counts overlap like sets."""
+    values, counts = found
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return _mixed(np.repeat(values, counts) + nth.astype(np.uint64) * _STEP)
+
+
+def _cells(marks: np.ndarray) -> np.ndarray:
+    return (marks % np.uint64(CELLS)).astype(np.int64)
+
+
+def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(totals, _cells(_occurrences(bag(text.as_py()))), 1)
+    used = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["cell", "n"])
+
+
+def leading(found: Bag, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a text and their places, as far as a similar text must share one.
+
+    ``spread`` counts texts by cell.  Shingles that occur in this text only keep their place
+    but are left out.
+    """
+    marks = _occurrences(found)
+    texts = spread[_cells(marks)]
+    marks = marks[np.lexsort((marks, texts))]
+    places = np.arange(int(len(marks) * (1 - SIMILARITY) + 1e-6) + 1)[: len(marks)]
+    places = places[spread[_cells(marks[places])] > 1]
+    return marks[places], places
+
+
 def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
@@ -191,17 +225,56 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     return stored(chosen.select("key", "text"), "near_duplicates")
 
 
-def _open_buckets(members: DataFrame, roots: DataFrame, settled: int) -> DataFrame:
-    """Members of buckets of more than ``settled`` texts that are not yet all in one group.
-
-    ``place`` is a member's drawn place among the ``n`` of its bucket, on average.
-    """
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key`` and ``root`` of members of buckets that hold several groups; the leaders settled buckets of two."""
     named = members.select("key", "band").join(roots.withColumnRenamed("node", "key"), "key", "left")
     named = named.withColumn("root", F.coalesce("root", "key"))
     whole = named.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    drawn = F.pmod(F.xxhash64("band", "key"), F.lit(1 << 30)) / (1 << 30)
-    split = named.join(whole.filter((F.col("low") < F.col("high")) & (F.col("n") > settled)), "band")
-    return materialize(split.select("key", "band", "root", "n", (drawn * F.col("n")).alias("place")))
+    split = whole.filter("low < high AND n > 2").select("band")
+    return materialize(named.join(split, "band", "left_semi").select("key", "root").distinct())
+
+
+def _leading_shingles(texts: DataFrame) -> DataFrame:
+    """``mark`` and ``place`` of the leading shingles of texts of ``size`` shingles, with ``key`` and ``root``."""
+    counted = texts.select("text").mapInArrow(_cell_batches, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells = counted.toArrow()  # at most CELLS rows
+    spread = np.zeros(CELLS, np.int32)
+    spread[cells["cell"].to_numpy()] = np.minimum(cells["n"].to_numpy(), 2**31 - 1)
+    shared = texts.sparkSession.sparkContext.broadcast(spread)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, root, text in zip(batch["key"], batch["root"], batch["text"]):
+                found = bag(text.as_py())
+                marks, places = leading(found, shared.value)
+                same = [np.full(len(marks), value, np.int64) for value in (key.as_py(), root.as_py(), found[1].sum())]
+                columns = [*same, marks.view(np.int64), places]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "root", "size", "mark", "place"])
+
+    schema = "key bigint, root bigint, size bigint, mark bigint, place bigint"
+    return stored(texts.select("key", "root", "text").mapInArrow(run, schema), "near_duplicates")
+
+
+def _possible_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts of different roots, among them every pair that is similar enough.
+
+    Similar texts share so many shingles that, sorted from rare to common, the first
+    shared one comes early in both.  A shingle's commonest root never meets itself.
+    """
+    marks = _leading_shingles(texts)
+    by_root = marks.groupBy("mark", "root").agg(F.count("*").alias("n"))
+    split = by_root.groupBy("mark").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots"))
+    marks = marks.join(split.filter("roots > 1").select("mark", "main"), "mark").withColumn("other", F.col("root") != F.col("main"))
+    needed = SIMILARITY / (1 + SIMILARITY)  # shared shingles, as a part of both sizes
+    left = marks.filter(F.col("size") - F.col("place") >= 2 * needed * F.col("size") - 1e-6)
+    left = left.select("mark", F.col("other").alias("meets_all"), *[F.col(c).alias(f"{c}_a") for c in ("key", "root", "size", "place")])
+    sides = F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    right = marks.select("mark", F.explode(sides).alias("meets_all"), "key", "root", "size", "place")
+    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    near = (rest >= needed * (F.col("size_a") + F.col("size")) - 1e-6) & (F.col("root_a") != F.col("root"))
+    ordered = F.struct("size_a", "key_a") < F.struct(F.col("size").alias("size_a"), F.col("key").alias("key_a"))
+    met = left.join(right, (left["mark"] == right["mark"]) & (left["meets_all"] == right["meets_all"]) & near & ordered)
+    return met.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct()
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -210,9 +283,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and the text's ``key``.  All pairs of a large
     bucket would be too many.  Each member is first compared with its bucket's two
     leaders: the one with the most bucket mates, which stands in the middle of a group,
-    and one drawn by hash for each band.  Where a bucket still holds several groups,
-    more and more of its members are compared with those of other groups, until it is
-    one group or every such pair has been compared.  So no link between groups is lost.
+    and one drawn by hash for each band.  Where a bucket still holds several groups, its
+    members are compared with all those of other groups that share one of their rarest
+    shingles early enough for the pair to be similar.  So no link between groups is lost.
     """
     members = _bucket_members(docs)
     texts = _texts_of(docs, members)
@@ -221,17 +294,11 @@ def near_groups(docs: DataFrame) -> DataFrame:
     pairs = members.join(leaders.select("band", F.explode("leaders").alias("leader")), "band").filter("key <> leader")
     pairs = pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
     roots = components(_compared(pairs, texts))
-    settled, low, high = 2, 0, LEADERS  # the first leaders settle buckets of two
-    while not (split := _open_buckets(members, roots, settled)).isEmpty():
-        leading = split.filter((F.col("place") >= low) & (F.col("place") < high))
-        leading = leading.select("band", F.col("key").alias("leader"), F.col("root").alias("led"))
-        pairs = split.join(leading, "band").filter("root <> led")
-        pairs = pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        found = materialize(_compared(pairs, texts))
-        if not found.isEmpty():
-            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
-        settled, low, high = high, high, high * LEADERS
-    return roots
+    opened = _open_members(members, roots)
+    if opened.isEmpty():
+        return roots
+    found = materialize(_compared(_possible_pairs(texts.join(opened, "key")), texts))
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
 
 
 def grouped(docs: DataFrame) -> DataFrame:

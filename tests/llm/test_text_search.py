@@ -114,6 +114,33 @@ def test_groups_equal_brute_force(spark):
     assert len(set(groups)) > 3
 
 
+def test_similar_texts_share_a_leading_shingle():
+    """Every pair at the threshold meets early enough in both texts, whatever the counts by cell."""
+    rng = random.Random(11)
+    base = prose(77, 120).split()
+    texts = []
+    for i in range(60):
+        words = list(base[: rng.randint(90, 120)])
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = f"own{i}"
+        texts.append(" ".join(words + base[:20] * rng.randint(0, 1)))
+    bags = [near_duplicates.bag(t) for t in texts]
+    spread = np.zeros(near_duplicates.CELLS, np.int64)
+    for b in bags:
+        np.add.at(spread, near_duplicates._cells(near_duplicates._occurrences(b)), 1)
+    leads = [dict(zip(*map(np.ndarray.tolist, near_duplicates.leading(b, spread)))) for b in bags]
+    similar = 0
+    for i in range(60):
+        for j in range(i):
+            if near_duplicates.similarity(bags[i], bags[j]) >= near_duplicates.SIMILARITY:
+                sizes = [int(bags[k][1].sum()) for k in (i, j)]
+                shared = leads[i].keys() & leads[j].keys()
+                rest = max(min(sizes[0] - leads[i][m], sizes[1] - leads[j][m]) for m in shared)
+                assert 9 * rest >= 4 * sum(sizes)
+                similar += 1
+    assert similar > 100
+
+
 def test_link_between_ordinary_members_of_a_large_bucket(spark):
     """All texts share a long start and lie just below the threshold; each is just above it with one other."""
     start = prose(9, 204)
