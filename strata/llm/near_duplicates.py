@@ -202,9 +202,14 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def _spread(df: DataFrame, column: str) -> DataFrame:
+    """Rows over all shuffle partitions: they are few bytes but much work, so small ones must not be merged."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of keys whose texts are similar enough."""
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+    both = _spread(pairs, "a").join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_verified_batches, "a bigint, b bigint")
 
@@ -222,7 +227,7 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     copies = docs.groupBy("key").agg(F.min("doc_id").alias("_doc_id")).withColumnRenamed("key", "_key")
     wanted = copies.join(members.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi")
     chosen = docs.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
-    return stored(chosen.select("key", "text"), "near_duplicates")
+    return stored(_spread(chosen.select("key", "text"), "key"), "near_duplicates")
 
 
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
