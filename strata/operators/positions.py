@@ -105,6 +105,15 @@ def with_position(
     )
 
 
+def aligned(left: DataFrame, right: DataFrame, left_order: Sequence[Column | str], right_order: Sequence[Column | str],
+            name: str = "pos") -> DataFrame:
+    """Rows of two tables side by side by their places in the given orders; the longer table's rest has NULLs.
+
+    Give total orders, as for :func:`with_position`.
+    """
+    return with_position(left, left_order, name).join(with_position(right, right_order, name), name, "full")
+
+
 def with_rank(
     df: DataFrame,
     value: str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import round_to_decimal
 from strata.operators.cleaning import split_by_required
-from strata.operators.positions import running_sum, with_position, with_rank
+from strata.operators.positions import aligned, running_sum, with_position, with_rank
 from strata.operators import profiling
 from strata.operators.results import with_summary
 from strata.session import run_dir
@@ -167,6 +167,23 @@ def category_customer_rank(txn: DataFrame) -> DataFrame:
     return ranked.select("category", "customer_id", "spend", "rnk", "dense_rnk")
 
 
+def yearly_leaders(txn: DataFrame, first_year: int = 2022, second_year: int = 2023) -> DataFrame:
+    """The customers of two years, each year's highest spender first, side by side by place.
+
+    Spending is summed in hundredths, so that equal totals are equal and go by customer.
+    """
+
+    def spending(year: int) -> DataFrame:
+        cents = F.round(F.col("total_sale") * 100).cast("bigint")
+        of_year = txn.filter(F.year("sale_date") == year).groupBy("customer_id").agg(F.sum(cents).alias("cents"))
+        return of_year.select(F.col("customer_id").alias(f"customer_{year}"), (F.col("cents") / 100).alias(f"spend_{year}"))
+
+    def order(year: int) -> list:
+        return [F.col(f"spend_{year}").desc(), F.col(f"customer_{year}")]
+
+    return aligned(spending(first_year), spending(second_year), order(first_year), order(second_year), "place")
+
+
 def returning_customers(txn: DataFrame, first_year: int = 2022, second_year: int = 2023) -> DataFrame:
     """Customers of two years: in both 'returning', only the second 'new', only the first 'lapsed'.
 
@@ -267,6 +284,10 @@ def retail_category_customer_rank(spark: SparkSession, root: str) -> DataFrame:
     return category_customer_rank(_clean(spark, root))
 
 
+def retail_yearly_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return yearly_leaders(_clean(spark, root))
+
+
 def retail_returning_customers(spark: SparkSession, root: str) -> DataFrame:
     return returning_customers(_clean(spark, root))
 
@@ -386,6 +407,17 @@ SELECT category, customer_id, spend,
 FROM (SELECT category, customer_id, SUM(total_sale) AS spend FROM {_C} GROUP BY 1, 2)
 """
 
+RETAIL_YEARLY_LEADERS_SQL = f"""
+WITH spending AS (
+  SELECT year(sale_date) AS y, customer_id, SUM(CAST(ROUND(total_sale * 100) AS BIGINT)) / 100 AS spend
+  FROM {_C} WHERE year(sale_date) IN (2022, 2023) GROUP BY ALL),
+placed AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY y ORDER BY spend DESC, customer_id) AS place FROM spending),
+a AS (SELECT * FROM placed WHERE y = 2022), b AS (SELECT * FROM placed WHERE y = 2023)
+SELECT COALESCE(a.place, b.place) AS place, a.customer_id AS customer_2022, a.spend AS spend_2022,
+       b.customer_id AS customer_2023, b.spend AS spend_2023
+FROM a FULL OUTER JOIN b ON a.place = b.place
+"""
+
 RETAIL_RETURNING_CUSTOMERS_SQL = f"""
 WITH a AS (SELECT DISTINCT customer_id FROM {_C} WHERE year(sale_date) = 2022),
      b AS (SELECT DISTINCT customer_id FROM {_C} WHERE year(sale_date) = 2023)

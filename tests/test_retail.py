@@ -10,7 +10,7 @@ NAMES = [
     "retail_top_customers", "retail_unique_customers", "retail_shifts", "retail_customer_history",
     "retail_customer_running_spend", "retail_category_customer_rank", "retail_returning_customers",
     "retail_profile_nulls", "retail_profile_numeric", "retail_category_value_counts",
-    "retail_sale_zscore_outliers", "retail_surrogate_key", "retail_sale_histogram", "retail_sale_box_stats",
+    "retail_sale_zscore_outliers", "retail_surrogate_key", "retail_yearly_leaders", "retail_sale_histogram", "retail_sale_box_stats",
 ]
 
 
