@@ -25,6 +25,16 @@ def test_risk_study_and_default_classifier(spark, sf01):
     assert all(accounts[r["ID"]]["EDUCATION"] and accounts[r["ID"]]["MARRIAGE"] for r in verdicts)
 
 
+def test_default_classifier_trains_on_a_small_part_of_many_accounts(spark):
+    """Invented accounts, many more of each outcome than are taken."""
+    number = F.col("id").cast("int")
+    accounts = spark.range(1200).select(
+        F.col("id").alias("ID"), (number % 2).alias(credit.LABEL), *[(1 + number % 3).alias(c) for c in credit.CODED],
+        *[(number * (i + 3) % 101).alias(c) for i, c in enumerate(credit.NUMERIC)],
+    )
+    assert 0 < credit.default_classifier(spark, accounts, per_class=40).count() < 80
+
+
 def test_heart_texts_become_numbers(spark):
     """Made-up patients."""
     rows = [("M", "ASY", "LVH", "Y", "Up"), ("F", "NAP", "Normal", "N", "Down"), (None, "TA", "?", None, "Flat")]
