@@ -526,22 +526,13 @@ def incremental_clean(spark: SparkSession, source: DataFrame, target: str, perio
     from strata.streaming.incremental import merge_batches, read_merged
 
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}[period]
-
-    def within(batch: str) -> Column:
-        start = F.to_date(F.lit(batch), fmt)
-        end = F.date_add(start, 1) if period == "day" else F.add_months(start, 1)
-        loaded = F.col("loaded_at")
-        return (loaded >= start.cast("timestamp_ntz")) & (loaded < end.cast("timestamp_ntz"))
-
     merge_batches(
-        spark, source, target, "transactions_id",
+        spark, source, target,
         batch_of=F.date_format("loaded_at", fmt),
-        within=within,
-        partition_of=F.date_format("sale_date", "yyyy-MM"),
         clean=lambda rows: split_by_required(rows, REQUIRED),
         max_batches=max_batches,
     )
-    return read_merged(spark, target, source.columns)
+    return read_merged(spark, target, "transactions_id", source.columns)
 
 
 def retail_incremental_clean(spark: SparkSession, root: str) -> DataFrame:

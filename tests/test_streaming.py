@@ -40,6 +40,15 @@ def test_incremental_merge_resumes_and_matches_clean(spark, odd, tmp_path):
     assert rerun.count() == out.count()
 
 
+def test_a_merge_leaves_the_files_of_earlier_batches_alone(spark, odd, tmp_path):
+    """So that a batch costs its own size, not that of the table."""
+    raw = retail.read_table(spark, odd, "retail_txn")
+    retail.incremental_clean(spark, raw, str(tmp_path), period="month", max_batches=4)
+    before = set((tmp_path / "table").rglob("*.parquet"))
+    retail.incremental_clean(spark, raw, str(tmp_path), period="month", max_batches=4)
+    assert before and before < set((tmp_path / "table").rglob("*.parquet"))
+
+
 def test_replacing_the_only_row_of_a_month_leaves_one_row(spark, tmp_path):
     schema = SCHEMAS["retail_txn"]
     months = [("2022-01-05", "2022-01-06 08:00:00"), ("2022-03-07", "2022-02-01 00:00:00"), ("2022-03-09", "2022-02-28 23:59:59")]
