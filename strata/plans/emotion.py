@@ -24,10 +24,11 @@ from strata.ml.classification import averages, class_report, normalized_sigmoids
 from strata.operators.oversampling import balanced
 from strata.operators.sampling import stratified_split
 from strata.plans.messages import EMOTIONS, STOP_WORDS, VOCABULARY_SIZE, clean_text, tfidf
-from strata.session import materialize, model_dir, path_exists, run_dir
+from strata.session import compact, materialize, model_dir, path_exists, run_dir
 from strata.sources.tables import read_table
 
 C = 3.5
+POSTS_PER_TASK = 100_000  # in the tables that fits pass over hundreds of times
 
 
 def _tokens_sql(stop_words=STOP_WORDS) -> str:
@@ -73,8 +74,8 @@ def feature_stages(vocab: list[str], idf1: list[float]) -> list:
 def _split(spark: SparkSession, messages: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     posts = materialize(labelled_posts(messages))
     split = stratified_split(posts, "msg_id", "emotion", 0.3, seed)
-    train = materialize(split.filter(F.col("split") == "train").drop("split"))
-    test = materialize(split.filter(F.col("split") == "test").drop("split"))
+    train = materialize(compact(split.filter(F.col("split") == "train").drop("split"), POSTS_PER_TASK))
+    test = materialize(compact(split.filter(F.col("split") == "test").drop("split"), POSTS_PER_TASK))
     return train, test
 
 
@@ -85,7 +86,8 @@ def _pipeline(vocab: list[str], idf1: list[float], estimator) -> Pipeline:
 
 def _logistic(n_train: int) -> OneVsRest:
     return OneVsRest(
-        classifier=LogisticRegression(regParam=1.0 / (C * n_train), standardization=False, maxIter=100),
+        classifier=LogisticRegression(regParam=1.0 / (C * n_train), standardization=False, maxIter=100,
+                                      aggregationDepth=3),
         parallelism=8,
     )
 

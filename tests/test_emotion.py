@@ -2,6 +2,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from strata.operators import positions
 from strata.plans import emotion, messages
 
 
@@ -31,3 +32,10 @@ def test_model_report_and_scoring(spark, sf01, tmp_path):
     assert stats[2] == stats[3] == 1 and stats[4] == stats[5] == 8
     again = emotion.score_posts(PipelineModel.load(str(tmp_path / "pipeline")), posts)
     assert again.exceptAll(scored).count() == 0
+
+
+def test_training_rows_lie_in_no_more_partitions_than_the_fits_can_use(spark, sf01, monkeypatch):
+    """Every pass of a fit sends the driver more, the more partitions there are."""
+    monkeypatch.setattr(positions, "_partitions", lambda *_: 50)
+    parts = emotion._split(spark, messages.read_table(spark, sf01, "messages"), 21)
+    assert all(part.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism for part in parts)
