@@ -9,6 +9,7 @@ from strata.session import materialize
 from strata.sources.tables import read_table
 
 LARGE_ORDER = 200  # different parts from which an order no longer lists its pairs
+LINES_PER_TASK = 250_000  # keeps the pairs that one task counts or sorts near a million
 
 
 def price_page(parts: DataFrame, skip: int = 10, keep: int = 20) -> DataFrame:
@@ -40,14 +41,18 @@ def bought_together(lines: DataFrame, keep: int = 5, large: int = LARGE_ORDER) -
     group instead, and only the first few parts of a group can be among the best partners
     without a small order to raise them.
     """
-    baskets = materialize(lines.select("l_orderkey", F.col("l_partkey").alias("part_key")).dropna().distinct())
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    held = lines.select("l_orderkey", F.col("l_partkey").alias("part_key")).dropna()
+    baskets = materialize(held.repartition(tasks, "l_orderkey").distinct()).repartition(tasks, "l_orderkey")
     sized = baskets.join(baskets.groupBy("l_orderkey").agg(F.count("*").alias("n")), "l_orderkey")
     small = sized.filter((F.col("n") > 1) & (F.col("n") <= large)).select("l_orderkey", "part_key")
     pairs = small.join(small.withColumnRenamed("part_key", "other_key"), "l_orderkey").filter("part_key <> other_key")
-    pairs = pairs.groupBy("part_key", "other_key").agg(F.count("*").alias("orders"))
+    pairs = pairs.repartition(tasks, "part_key", "other_key").groupBy("part_key", "other_key").agg(F.count("*").alias("orders"))
 
     in_large = sized.filter(F.col("n") > large)
     parts = materialize(in_large.groupBy("part_key").agg(F.sort_array(F.collect_set("l_orderkey")).alias("held")))
+    if parts.isEmpty():
+        return _first(pairs.repartition(tasks, "part_key"), keep, "part_key", F.desc("orders"), "other_key").select("part_key", "place", "other_key", "orders")
     groups = parts.select("held").distinct().select("held", F.explode("held").alias("l_orderkey"))
     meeting = groups.join(groups.withColumnRenamed("held", "other_held"), "l_orderkey")
     meeting = meeting.groupBy("held", "other_held").agg(F.count("*").alias("orders"))
@@ -55,12 +60,14 @@ def bought_together(lines: DataFrame, keep: int = 5, large: int = LARGE_ORDER) -
     partners = _first(meeting.join(leading, "other_held"), keep + 1, "held", F.desc("orders"), "other_key")
     from_large = parts.join(partners, "held").filter("part_key <> other_key").select("part_key", "other_key", "orders")
 
-    both = pairs.join(parts, "part_key", "left")
-    both = both.join(parts.select(F.col("part_key").alias("other_key"), F.col("held").alias("other_held")), "other_key", "left")
+    both = pairs.repartition(tasks, "part_key").join(parts, "part_key", "left")
+    others = parts.select(F.col("part_key").alias("other_key"), F.col("held").alias("other_held"))
+    both = both.repartition(tasks, "other_key").join(others, "other_key", "left")
     shared = F.coalesce(F.size(F.array_intersect("held", "other_held")), F.lit(0))
     counted = both.select("part_key", "other_key", (F.col("orders") + F.greatest(shared, F.lit(0))).alias("orders"))
-    best = counted.unionByName(from_large).groupBy("part_key", "other_key").agg(F.max("orders").alias("orders"))
-    return _first(best, keep, "part_key", F.desc("orders"), "other_key").select("part_key", "place", "other_key", "orders")
+    best = counted.unionByName(from_large).repartition(tasks, "part_key", "other_key")
+    best = best.groupBy("part_key", "other_key").agg(F.max("orders").alias("orders"))
+    return _first(best.repartition(tasks, "part_key"), keep, "part_key", F.desc("orders"), "other_key").select("part_key", "place", "other_key", "orders")
 
 
 def parts_bought_together(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,10 @@ def test_one_order_with_most_parts(spark):
     assert len(best) == 5000
     assert [best[900, i] for i in range(1, 6)] == [(5, 2), (901, 2), (0, 1), (1, 1), (2, 1)]
     assert [best[0, i] for i in range(1, 6)] == [(i, 1) for i in range(1, 6)]
+
+
+def test_the_last_step_has_as_many_partitions_as_the_lines_need(spark, monkeypatch):
+    """So that the pairs one task sorts don't grow with the table."""
+    monkeypatch.setattr(parts, "LINES_PER_TASK", 100)
+    lines = spark.range(4000).selectExpr("id div 4 AS l_orderkey", "id % 997 AS l_partkey")
+    assert parts.bought_together(lines).rdd.getNumPartitions() == 40
