@@ -79,9 +79,10 @@ def _split(spark: SparkSession, messages: DataFrame, seed: int) -> tuple[DataFra
     return train, test
 
 
-def _pipeline(vocab: list[str], idf1: list[float], estimator) -> Pipeline:
+def _preparation(vocab: list[str], idf1: list[float]) -> Pipeline:
+    """All stages before the classifier."""
     indexer = StringIndexer(inputCol="emotion", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
-    return Pipeline(stages=[*feature_stages(vocab, idf1), indexer, estimator])
+    return Pipeline(stages=[*feature_stages(vocab, idf1), indexer])
 
 
 def _logistic(n_train: int) -> OneVsRest:
@@ -93,12 +94,17 @@ def _logistic(n_train: int) -> OneVsRest:
 
 
 def fit_logistic_pipeline(spark: SparkSession, messages: DataFrame, target: str, seed: int = 21):
-    """Fit the text-to-emotion logistic pipeline on the training split and save it."""
+    """Fit the text-to-emotion logistic pipeline on the training split and save it.
+
+    Returns the fitted pipeline, the vectors of the training posts, and the test posts.
+    """
     train, test = _split(spark, messages, seed)
-    vocab, idf1 = fit_vocabulary(spark, train)
-    model = _pipeline(vocab, idf1, _logistic(train.count())).fit(train)
+    preparation = _preparation(*fit_vocabulary(spark, train)).fit(train)
+    # Fits read their rows several times; texts are cleaned and weighed only once.
+    vectors = materialize(preparation.transform(train).select("label", "features"))
+    model = PipelineModel([*preparation.stages, _logistic(vectors.count()).fit(vectors)])
     model.write().overwrite().save(f"{target}/pipeline")
-    return model, train, test, vocab, idf1
+    return model, vectors, test
 
 
 def _labels(model: PipelineModel) -> list[str]:
@@ -116,9 +122,9 @@ def _report(model: PipelineModel, test: DataFrame, name: str) -> DataFrame:
 
 def train_and_compare(spark: SparkSession, messages: DataFrame, target: str, seed: int = 21) -> DataFrame:
     """Fit both candidates on a stratified 70% split, report per-class test metrics, save the logistic pipeline."""
-    logistic, train, test, vocab, idf1 = fit_logistic_pipeline(spark, messages, target, seed)
-    forest = _pipeline(vocab, idf1, RandomForestClassifier(
-        numTrees=500, maxDepth=5, featureSubsetStrategy="sqrt", seed=seed)).fit(train)
+    logistic, vectors, test = fit_logistic_pipeline(spark, messages, target, seed)
+    trees = RandomForestClassifier(numTrees=500, maxDepth=5, featureSubsetStrategy="sqrt", seed=seed).fit(vectors)
+    forest = PipelineModel([*logistic.stages[:-1], trees])
     names = ["logistic_regression", "random_forest"]
     reports = [_report(model, test, name) for model, name in zip((logistic, forest), names)]
     means = [averages(rep).withColumn("model", F.lit(name)) for rep, name in zip(reports, names)]

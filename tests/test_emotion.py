@@ -39,3 +39,12 @@ def test_training_rows_lie_in_no_more_partitions_than_the_fits_can_use(spark, sf
     monkeypatch.setattr(positions, "_partitions", lambda *_: 50)
     parts = emotion._split(spark, messages.read_table(spark, sf01, "messages"), 21)
     assert all(part.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism for part in parts)
+
+
+def test_classifiers_are_fitted_to_stored_vectors(spark, sf01, tmp_path, monkeypatch):
+    """Fits read their rows several times, and would clean the texts each time."""
+    seen = []
+    fit = emotion.OneVsRest.fit
+    monkeypatch.setattr(emotion.OneVsRest, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    emotion.fit_logistic_pipeline(spark, messages.read_table(spark, sf01, "messages"), str(tmp_path))
+    assert [rows.columns for rows in seen] == [["label", "features"]]
